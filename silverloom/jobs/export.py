@@ -84,7 +84,7 @@ def _sql_whitespace(c: str) -> str:
     return f"regexp_replace(trim({c}, {_EDGE}), '[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+', ' ', 'g')"
 
 
-def _sql_names(column: str, keep: str) -> str:
+def names_sql(column: str, keep: str) -> str:
     """Rows (keep..., position, name): cleaned non-blank names of ``column``."""
     return f"""
     SELECT {keep}, position, name FROM (
@@ -99,14 +99,14 @@ def _sql_names(column: str, keep: str) -> str:
 def _sql_dimension(column: str) -> str:
     return f"""
     SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS member_id, name
-    FROM (SELECT DISTINCT name FROM ({_sql_names(column, 'game_id')}))
+    FROM (SELECT DISTINCT name FROM ({names_sql(column, 'game_id')}))
     """
 
 
 def _sql_bridge(column: str) -> str:
     return f"""
     SELECT DISTINCT CAST(t.game_id AS INTEGER) AS game_id, d.member_id
-    FROM ({_sql_names(column, 'game_id')}) t JOIN ({_sql_dimension(column)}) d ON t.name = d.name
+    FROM ({names_sql(column, 'game_id')}) t JOIN ({_sql_dimension(column)}) d ON t.name = d.name
     """
 
 
@@ -114,7 +114,7 @@ def _sql_rank(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS SMALLINT) END"
 
 
-def _sql_date(c: str) -> str:
+def release_date_sql(c: str) -> str:
     t = _sql_whitespace(c)
     return f"""CAST(COALESCE(
         CASE WHEN regexp_full_match({t}, '[A-Za-z]{{3}} [0-9]{{1,2}}, [0-9]{{4}}') THEN try_strptime({t}, '%b %d, %Y') END,
@@ -218,7 +218,7 @@ def parse_date_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_record(spark, data_dir, "release_date", parse_date_expr, "release_date")
 
 
-PARSE_DATE_MULTI_SQL = f"SELECT export_line, {_sql_date('release_date')} AS release_date FROM game_export"
+PARSE_DATE_MULTI_SQL = f"SELECT export_line, {release_date_sql('release_date')} AS release_date FROM game_export"
 
 
 def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def build_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUILD_GAMES_SQL = f"""
-SELECT game_id, name, {_sql_date('release_date')} AS release_date, estimated_owners, peak_ccu, required_age,
+SELECT game_id, name, {release_date_sql('release_date')} AS release_date, estimated_owners, peak_ccu, required_age,
        price, discount, dlc_count, about_the_game, reviews, header_image, website, support_url, support_email,
        windows, mac, linux, notes
 FROM game_export
@@ -334,7 +334,7 @@ def _sql_audio_join(flag: str) -> str:
     bridge AS ({_sql_bridge('supported_languages')}),
     audio AS (
         SELECT DISTINCT CAST(t.game_id AS INTEGER) AS game_id, l.member_id
-        FROM ({_sql_names('full_audio_languages', 'game_id')}) t JOIN langs l ON t.name = l.name
+        FROM ({names_sql('full_audio_languages', 'game_id')}) t JOIN langs l ON t.name = l.name
     )
     SELECT b.game_id, b.member_id AS language_id, {flag}
     FROM bridge b LEFT JOIN audio a ON b.game_id = a.game_id AND b.member_id = a.member_id
@@ -385,7 +385,7 @@ def key_by_list_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEY_BY_LIST_POSITION_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY export_line, position) AS INTEGER) AS token_id, export_line, name
-FROM ({_sql_names('tags', 'export_line')})
+FROM ({names_sql('tags', 'export_line')})
 """
 
 
@@ -400,7 +400,7 @@ def join_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOIN_KEY_LOOKUP_SQL = f"""
 SELECT t.export_line, t.position, g.genre_id
-FROM ({_sql_names('genres', 'export_line')}) t JOIN live_genres g ON t.name = g.name
+FROM ({names_sql('genres', 'export_line')}) t JOIN live_genres g ON t.name = g.name
 """
 
 
@@ -410,7 +410,7 @@ def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.select("game_id", "developer").distinct()
 
 
-DEDUPE_BY_KEY_SQL = f"SELECT DISTINCT game_id, name AS developer FROM ({_sql_names('developers', 'game_id')})"
+DEDUPE_BY_KEY_SQL = f"SELECT DISTINCT game_id, name AS developer FROM ({names_sql('developers', 'game_id')})"
 
 
 # --- profiles ---------------------------------------------------------------------------
