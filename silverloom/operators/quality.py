@@ -10,18 +10,18 @@ per rule, zero counts included, so the row set depends only on the contracts.
   than 255 characters).
 
 The per-column rules of one table are computed in a single aggregation pass.
-Key rules aggregate per key first, so a hot key is combined map-side before
-anything is shuffled.
+All key rules share one aggregation and all references one anti-join; values
+are counted per key first, so a hot key is combined map-side before anything
+is shuffled. Expressions are written as SQL text so that building the plan for
+dozens of rules takes a handful of calls into the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from silverloom.functions.numeric import fits
 from silverloom.schema import INT16, INT32, SILVER, VARCHAR255, TableContract
 
 NOT_NULL = "not_null"
@@ -31,116 +31,169 @@ DOMAIN = "domain"
 
 REPORT_COLUMNS = ("table_name", "rule", "columns", "violations")
 
+_RANGES = {INT16: (-(2**15), 2**15 - 1), INT32: (-(2**31), 2**31 - 1)}
+MAX_NAME_CHARS = 255
 
-def _domain_violation(c: Column, kind: str) -> Column:
-    if kind == INT16:
-        return c.isNotNull() & ~fits(c, "smallint")
-    if kind == INT32:
-        return c.isNotNull() & ~fits(c, "int")
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _s(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _domain_violation(column: str, kind: str) -> str:
+    c = _q(column)
+    if kind in _RANGES:
+        lo, hi = _RANGES[kind]
+        return f"{c} IS NOT NULL AND NOT ({c} BETWEEN {lo} AND {hi})"
     if kind == VARCHAR255:
-        return F.char_length(c) > 255
+        return f"char_length({c}) > {MAX_NAME_CHARS}"
     raise ValueError(f"unknown domain {kind}")
 
 
-def _column_rules(contract: TableContract, rules) -> list[tuple[str, str, Column]]:
+def _column_rules(contract: TableContract, rules) -> list[tuple[str, str, str]]:
     out = []
     if NOT_NULL in rules:
-        out += [(NOT_NULL, c, F.col(c).isNull()) for c in contract.required]
+        out += [(NOT_NULL, c, f"{_q(c)} IS NULL") for c in contract.required]
     if DOMAIN in rules:
-        out += [(DOMAIN, c, _domain_violation(F.col(c), kind)) for c, kind in contract.domains]
+        out += [(DOMAIN, c, _domain_violation(c, kind)) for c, kind in contract.domains]
     return out
 
 
-def column_rule_counts(df: DataFrame, contract: TableContract, rules=(NOT_NULL, DOMAIN), table_name: str | None = None) -> DataFrame | None:
+def column_rule_counts(
+    df: DataFrame, contract: TableContract, rules=(NOT_NULL, DOMAIN), table_name: str | None = None
+) -> DataFrame | None:
     """Not-null and domain counts of one table in one pass over it."""
     checks = _column_rules(contract, rules)
     if not checks:
         return None
     name = table_name or contract.name
-    counts = df.agg(*[F.count_if(cond).alias(f"__v{i}") for i, (_, _, cond) in enumerate(checks)])
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(rule).alias("rule"),
-                F.lit(col).alias("columns"),
-                F.col(f"__v{i}").cast("long").alias("violations"),
-            )
-            for i, (rule, col, _) in enumerate(checks)
-        ]
-    )
-    return counts.select(F.inline(rows))
-
-
-def unique_count(df: DataFrame, key: tuple[str, ...], table_name: str) -> DataFrame:
-    """Number of distinct key values held by more than one row."""
-    complete = df.where(_all_not_null(key))
-    repeated = complete.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-    return repeated.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(UNIQUE).alias("rule"),
-        F.lit(",".join(key)).alias("columns"),
-        "violations",
-    )
-
-
-def _all_not_null(cols) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
-def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str, table_name: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` equals no ``parent_column`` value."""
-    refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-    parents = parent.select(F.col(parent_column).alias(column))
-    orphans = refs.join(parents, column, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(FOREIGN_KEY).alias("rule"),
-        F.lit(column).alias("columns"),
-        "violations",
+    counts = df.selectExpr(*[f"count_if({cond}) AS __v{i}" for i, (_, _, cond) in enumerate(checks)])
+    rows = ", ".join(
+        f"struct({_s(name)} AS table_name, {_s(rule)} AS rule, {_s(col)} AS columns, "
+        f"CAST(__v{i} AS BIGINT) AS violations)"
+        for i, (rule, col, _) in enumerate(checks)
     )
+    return counts.selectExpr(f"inline(array({rows}))")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    frames = [f for f in frames if f is not None]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Union by name as a balanced tree."""
+    level = [f for f in frames if f is not None]
+    while len(level) > 1:
+        level = [
+            level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i]
+            for i in range(0, len(level), 2)
+        ]
+    return level[0]
 
 
 def _contracts_for(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract]):
     return [(n, contracts[n]) for n in contracts if n in tables]
 
 
+def _label(name: str, names: Mapping[str, str] | None) -> str:
+    return names.get(name, name) if names else name
+
+
 def check_not_null(tables, contracts=SILVER, names: Mapping[str, str] | None = None) -> DataFrame:
-    return _union([column_rule_counts(tables[n], c, (NOT_NULL,), _label(n, names)) for n, c in _contracts_for(tables, contracts)])
+    return _union(
+        [column_rule_counts(tables[n], c, (NOT_NULL,), _label(n, names)) for n, c in _contracts_for(tables, contracts)]
+    )
 
 
 def check_domain(tables, contracts=SILVER, names=None) -> DataFrame:
-    return _union([column_rule_counts(tables[n], c, (DOMAIN,), _label(n, names)) for n, c in _contracts_for(tables, contracts)])
+    return _union(
+        [column_rule_counts(tables[n], c, (DOMAIN,), _label(n, names)) for n, c in _contracts_for(tables, contracts)]
+    )
+
+
+def _with_all_rules(spark, rules: list[tuple[str, str]], counts: DataFrame, rule: str) -> DataFrame:
+    """One row per rule, zero when ``counts`` has none for it."""
+    listed = spark.createDataFrame(rules, "table_name string, columns string")
+    return listed.join(counts, ["table_name", "columns"], "left").selectExpr(
+        "table_name", f"{_s(rule)} AS rule", "columns", "CAST(coalesce(violations, 0) AS BIGINT) AS violations"
+    )
+
+
+def _not_null_sql(cols) -> str:
+    return " AND ".join(f"{_q(c)} IS NOT NULL" for c in cols)
 
 
 def check_unique(tables, contracts=SILVER, names=None) -> DataFrame:
-    return _union(
-        [unique_count(tables[n], key, _label(n, names)) for n, c in _contracts_for(tables, contracts) for key in c.keys]
+    """Repeated key values of every key, in one aggregation over all keys.
+
+    Keys are integer ids; each key row carries its rule and up to two key
+    columns, so all keys share one shuffle, combined map-side per value.
+    """
+    rules, frames = [], []
+    for n, c in _contracts_for(tables, contracts):
+        for key in c.keys:
+            label, cols = _label(n, names), ",".join(key)
+            rules.append((label, cols))
+            second = f"CAST({_q(key[1])} AS BIGINT)" if len(key) > 1 else "CAST(NULL AS BIGINT)"
+            frames.append(
+                tables[n]
+                .where(_not_null_sql(key))
+                .selectExpr(
+                    f"{_s(label)} AS table_name",
+                    f"{_s(cols)} AS columns",
+                    f"CAST({_q(key[0])} AS BIGINT) AS __k1",
+                    f"{second} AS __k2",
+                )
+            )
+    repeated = (
+        _union(frames)
+        .groupBy("table_name", "columns", "__k1", "__k2")
+        .count()
+        .where("count > 1")
+        .groupBy("table_name", "columns")
+        .count()
+        .withColumnRenamed("count", "violations")
     )
+    return _with_all_rules(frames[0].sparkSession, rules, repeated, UNIQUE)
 
 
 def check_foreign_key(tables, contracts=SILVER, names=None) -> DataFrame | None:
-    frames = []
+    """Orphan references of every foreign key, with one anti-join for all.
+
+    References are counted per (rule, value) first, so a value referenced by
+    many rows (one studio, one tag) is a single row before the join.
+    """
+    rules, refs, parents = [], [], {}
     for n, c in _contracts_for(tables, contracts):
         for fk in c.foreign_keys:
-            if fk.parent in tables:
-                frames.append(orphan_count(tables[n], fk.column, tables[fk.parent], fk.parent_column, _label(n, names)))
-    return _union(frames) if frames else None
-
-
-def _label(name: str, names: Mapping[str, str] | None) -> str:
-    return names.get(name, name) if names else name
+            if fk.parent not in tables:
+                continue
+            label = _label(n, names)
+            parent = f"{fk.parent}.{fk.parent_column}"
+            rules.append((label, fk.column))
+            refs.append(
+                tables[n]
+                .where(f"{_q(fk.column)} IS NOT NULL")
+                .selectExpr(
+                    f"{_s(label)} AS table_name",
+                    f"{_s(fk.column)} AS columns",
+                    f"{_s(parent)} AS __parent",
+                    f"CAST({_q(fk.column)} AS BIGINT) AS __k",
+                )
+            )
+            if parent not in parents:
+                parents[parent] = tables[fk.parent].selectExpr(
+                    f"{_s(parent)} AS __parent", f"CAST({_q(fk.parent_column)} AS BIGINT) AS __k"
+                )
+    if not refs:
+        return None
+    counted = _union(refs).groupBy("table_name", "columns", "__parent", "__k").count()
+    orphans = (
+        counted.join(_union(list(parents.values())), ["__parent", "__k"], "left_anti")
+        .groupBy("table_name", "columns")
+        .sum("count")
+        .withColumnRenamed("sum(count)", "violations")
+    )
+    return _with_all_rules(refs[0].sparkSession, rules, orphans, FOREIGN_KEY)
 
 
 def quality_report(tables: Mapping[str, DataFrame], contracts=SILVER, names=None) -> DataFrame:
@@ -151,7 +204,5 @@ def quality_report(tables: Mapping[str, DataFrame], contracts=SILVER, names=None
         for n, c in _contracts_for(tables, contracts)
     ]
     frames.append(check_unique(tables, contracts, names))
-    fk = check_foreign_key(tables, contracts, names)
-    if fk is not None:
-        frames.append(fk)
+    frames.append(check_foreign_key(tables, contracts, names))
     return _union(frames)

@@ -1,0 +1,18 @@
+"""Spreading per-row CPU work over every core."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism when its scan
+    yields fewer partitions than that (a small file read as one or two splits).
+
+    Regex cleaning is CPU-bound per row; a large input already arrives in many
+    splits and is left untouched, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -11,6 +11,7 @@ from silverloom.functions.dates import parse_date_multi
 from silverloom.functions.numeric import cast_lenient, fill_null
 from silverloom.functions.text import is_non_blank
 from silverloom.operators.keys import with_dense_id
+from silverloom.operators.spread import spread
 from silverloom.operators.tokens import list_pieces
 from silverloom.schema import EXPORT_LINE, GAMES_BUILD_COLUMNS, METRICS_BUILD_COLUMNS
 
@@ -53,6 +54,7 @@ def build_media(
     Pieces are cleaned like any list but neither trimmed nor deduplicated; only
     NULL and empty pieces drop. Ids follow file order, then list position.
     """
-    pieces = list_pieces(export, column, [*row_order, "game_id"], piece="url").where(is_non_blank("url"))
+    lists = spread(export.select(*row_order, "game_id", column))
+    pieces = list_pieces(lists, column, [*row_order, "game_id"], piece="url").where(is_non_blank("url"))
     numbered = with_dense_id(pieces, [*row_order, "position"], id_column)
     return numbered.select(id_column, "game_id", "url")

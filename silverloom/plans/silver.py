@@ -29,6 +29,7 @@ from silverloom.operators.normalize import (
     distinct_tokens,
     language_bridge,
 )
+from silverloom.operators.spread import spread
 from silverloom.operators.tables import build_games, build_media, build_metrics
 from silverloom.operators.tokens import stacked_names
 from silverloom.schema import EXPORT_LINE, FULL_AUDIO_COLUMN, LIST_COLUMNS
@@ -39,7 +40,8 @@ DIMENSION_COLUMNS = tuple(c.source for c in LIST_COLUMNS)
 
 def write_tokens(export: DataFrame, path: str, columns: Sequence[str] = TOKEN_COLUMNS) -> None:
     """Distinct name tokens of ``columns``, partitioned by list column."""
-    tokens = distinct_tokens(stacked_names(export, columns))
+    lists = spread(export.select("game_id", *columns))
+    tokens = distinct_tokens(stacked_names(lists, columns))
     tokens.write.partitionBy("list_column").parquet(path)
 
 
