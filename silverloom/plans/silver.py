@@ -32,7 +32,7 @@ from silverloom.operators.normalize import (
 from silverloom.operators.spread import spread
 from silverloom.operators.tables import build_games, build_media, build_metrics
 from silverloom.operators.tokens import stacked_names
-from silverloom.schema import EXPORT_LINE, FULL_AUDIO_COLUMN, LIST_COLUMNS
+from silverloom.schema import EXPORT_LINE, FULL_AUDIO_COLUMN, LIST_COLUMNS, SILVER_TABLES
 
 TOKEN_COLUMNS = tuple(c.source for c in LIST_COLUMNS) + (FULL_AUDIO_COLUMN,)
 DIMENSION_COLUMNS = tuple(c.source for c in LIST_COLUMNS)
@@ -97,7 +97,7 @@ def build_silver(
     tables.update(normalized)
     tables["screenshots"] = build_media(export, "screenshots", "screenshot_id", row_order)
     tables["movies"] = build_media(export, "movies", "movie_id", row_order)
-    return tables
+    return {name: tables[name] for name in SILVER_TABLES}
 
 
 def stage_export(spark: SparkSession, export: DataFrame, work_dir: str) -> DataFrame:
