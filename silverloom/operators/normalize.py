@@ -31,16 +31,22 @@ def distinct_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.select("game_id", "list_column", "name").distinct()
 
 
-def build_dimensions(tokens: DataFrame) -> DataFrame:
+def build_dimensions(tokens: DataFrame, hot_slices: int = HOT_SLICES) -> DataFrame:
     """All dimensions at once from distinct tokens.
 
-    Returns ``list_column, member_id, name, games``: ids restart at 1 per list
-    column and follow the names' UTF-8 byte order; ``games`` is the number of
-    distinct games linked to the member.
+    Returns ``list_column, member_id, name, games, hot``: ids restart at 1 per
+    list column and follow the names' UTF-8 byte order; ``games`` is the number
+    of distinct games linked to the member; ``hot`` marks members holding at
+    least ``1 / hot_slices`` of their column's links (see ``skew_safe_lookup``).
     """
     names = tokens.groupBy("list_column", "name").agg(F.count(F.lit(1)).alias("games"))
-    numbered = with_dense_id(names, ["name"], "member_id", restart_by=["list_column"])
-    return numbered.select("list_column", "member_id", "name", "games")
+    # One row per list column: a broadcast whose size does not grow with the data.
+    totals = names.groupBy("list_column").agg(F.sum("games").alias("__links"))
+    flagged = names.join(F.broadcast(totals), "list_column").select(
+        "list_column", "name", "games", (F.col("games") * F.lit(hot_slices) >= F.col("__links")).alias("hot")
+    )
+    numbered = with_dense_id(flagged, ["name"], "member_id", restart_by=["list_column"])
+    return numbered.select("list_column", "member_id", "name", "games", "hot")
 
 
 def skew_safe_lookup(
@@ -48,24 +54,31 @@ def skew_safe_lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     *,
-    weight: str,
+    weight: str | None = None,
+    hot: str | None = None,
     hot_slices: int = HOT_SLICES,
 ) -> DataFrame:
     """Inner join ``facts`` to ``dimension`` on ``keys`` without a hot-key task.
 
-    ``dimension`` has one row per key value and a ``weight`` column giving the
-    number of fact rows that carry that key. Keys holding at least
-    ``1 / hot_slices`` of all fact rows (at most ``hot_slices`` rows) are joined
-    by broadcast; the others by a shuffle join in which no key exceeds that share.
+    ``dimension`` has one row per key value and either a boolean ``hot`` column
+    or a ``weight`` column giving the number of fact rows that carry that key.
+    Hot keys -- those holding at least ``1 / hot_slices`` of all fact rows, so at
+    most ``hot_slices`` rows -- are joined by broadcast; the others by a shuffle
+    join in which no key exceeds that share.
     """
     keys = list(keys)
-    total = dimension.agg(F.sum(weight)).scalar()
-    is_hot = F.col(weight) * F.lit(hot_slices) >= total
-    hot = dimension.where(is_hot).drop(weight)
-    cold = dimension.where(~is_hot).drop(weight)
-    hot_part = facts.join(F.broadcast(hot), keys, "inner")
-    cold_facts = facts.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
-    cold_part = cold_facts.join(cold, keys, "inner")
+    if hot is not None:
+        is_hot = F.col(hot)
+        extra = [hot] + ([weight] if weight else [])
+    else:
+        total = dimension.agg(F.sum(weight)).scalar()
+        is_hot = F.col(weight) * F.lit(hot_slices) >= total
+        extra = [weight]
+    hot_rows = dimension.where(is_hot).drop(*extra)
+    cold_rows = dimension.where(~is_hot).drop(*extra)
+    hot_part = facts.join(F.broadcast(hot_rows), keys, "inner")
+    cold_facts = facts.join(F.broadcast(hot_rows.select(*keys)), keys, "left_anti")
+    cold_part = cold_facts.join(cold_rows, keys, "inner")
     return hot_part.unionByName(cold_part)
 
 
@@ -76,9 +89,9 @@ def build_bridges(tokens: DataFrame, dimensions: DataFrame) -> DataFrame:
     """
     pairs = skew_safe_lookup(
         tokens.select("game_id", "list_column", "name"),
-        dimensions.select("list_column", "name", "member_id", "games"),
+        dimensions.select("list_column", "name", "member_id", "hot"),
         ["list_column", "name"],
-        weight="games",
+        hot="hot",
     )
     return pairs.select(
         "list_column",
@@ -105,16 +118,16 @@ def language_bridge(
     """The language bridge with its audio flag: ``game_id (int), language_id, flag``.
 
     ``supported`` and ``full_audio`` are distinct ``(game_id, name)`` tokens;
-    ``languages`` is the language dimension with ``member_id, name, games``.
+    ``languages`` is the language dimension with ``member_id, name, hot``.
     With ``fill`` the flag is ``has_full_audio`` (false when absent); without it,
     the raw left-join column ``full_audio`` (true or NULL).
     """
     flagged = full_audio_pairs(supported, full_audio)
     with_ids = skew_safe_lookup(
         flagged,
-        languages.select("name", "member_id", "games"),
+        languages.select("name", "member_id", "hot"),
         ["name"],
-        weight="games",
+        hot="hot",
     )
     flag = (
         F.coalesce(F.col("full_audio"), F.lit(False)).alias("has_full_audio")

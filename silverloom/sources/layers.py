@@ -27,7 +27,7 @@ from silverloom.operators.quality import quality_report
 from silverloom.schema import SILVER, TableContract
 from silverloom.sources.storage import new_run_id
 
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -110,13 +110,20 @@ def read_layer(
     return {n: conform(df, contracts[n]) if n in contracts else df for n, df in stored.items()}
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    level = list(frames)
+    while len(level) > 1:
+        level = [
+            level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i]
+            for i in range(0, len(level), 2)
+        ]
+    return level[0]
+
+
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Row count of every table in one job."""
     frames = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    return {r["t"]: r["n"] for r in union.collect()}
+    return {r["t"]: r["n"] for r in _union_all(frames).collect()}
 
 
 def refresh_layer(
@@ -155,9 +162,19 @@ def publish_validated(
     write_run(tables, root, run_id)
     staged = read_run(spark, root, run_id, list(tables))
     present = {n: c for n, c in contracts.items() if n in staged}
-    report = quality_report(staged, present).groupBy("table_name").agg(F.sum("violations").alias("v"))
-    violations = {r["table_name"]: int(r["v"]) for r in report.collect()}
-    counts = row_counts(spark, staged)
+    violations_by_table = (
+        quality_report(staged, present)
+        .groupBy("table_name")
+        .agg(F.sum("violations").alias("n"))
+        .select("table_name", F.lit("violations").alias("kind"), "n")
+    )
+    sizes = _union_all(
+        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("rows").alias("kind"), "n")
+         for name, df in staged.items()]
+    )
+    facts = violations_by_table.unionByName(sizes).collect()
+    violations = {r["table_name"]: int(r["n"]) for r in facts if r["kind"] == "violations"}
+    counts = {r["table_name"]: int(r["n"]) for r in facts if r["kind"] == "rows"}
     ok = all(v == 0 for v in violations.values())
     if ok:
         commit_run(spark, root, run_id, list(tables))
