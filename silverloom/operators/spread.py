@@ -10,8 +10,11 @@ def spread(df: DataFrame) -> DataFrame:
     yields fewer partitions than that (a small file read as one or two splits).
 
     Regex cleaning is CPU-bound per row; a large input already arrives in many
-    splits and is left untouched, so this never adds a shuffle at scale.
+    splits and is left untouched, so this never adds a shuffle at scale. A
+    stream is left as it is.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

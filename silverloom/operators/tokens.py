@@ -5,7 +5,8 @@ its 0-based position (blank ones included); ``list_names`` applies the
 whitespace normalisation and drops blanks, which is what dimensions, bridges and
 lookups consume. ``stacked_names`` emits tokens of several list columns in one
 pass over the export, tagged with the column they came from, so the export is
-scanned once however many dimensions are built.
+scanned once however many dimensions are built. Cleaning is regex work per row,
+so a small input is first spread over every core (see ``spread``).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverloom.functions.text import clean_list_column, is_non_blank, normalize_whitespace
+from silverloom.operators.spread import spread
 
 
 def list_pieces(df: DataFrame, column: str, keep: Sequence[str], *, piece: str = "piece") -> DataFrame:
@@ -23,7 +25,8 @@ def list_pieces(df: DataFrame, column: str, keep: Sequence[str], *, piece: str =
 
     NULL lists give no row; ``[]`` gives one empty piece at position 0.
     """
-    return df.select(*keep, F.posexplode(clean_list_column(column)).alias("position", piece))
+    lists = spread(df.select(*keep, column))
+    return lists.select(*keep, F.posexplode(clean_list_column(column)).alias("position", piece))
 
 
 def list_names(df: DataFrame, column: str, keep: Sequence[str], *, name: str = "name") -> DataFrame:
@@ -45,7 +48,7 @@ def stacked_names(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
             for c in columns
         ]
     )
-    per_column = df.select(*keep, F.inline(lists))
+    per_column = spread(df.select(*keep, *columns)).select(*keep, F.inline(lists))
     return (
         per_column.select(*keep, "list_column", F.explode("pieces").alias("__piece"))
         .select(*keep, "list_column", normalize_whitespace("__piece").alias("name"))
