@@ -24,29 +24,38 @@ def approx_members(export: DataFrame, columns: Sequence[str], rsd: float = MEMBE
     )
 
 
+def record_fingerprint(columns: Sequence[str], types: dict[str, str]):
+    """SHA-256 of a canonical JSON form of ``columns`` (NULLs kept as null).
+
+    Two records get the same fingerprint exactly when their values are equal,
+    barring a SHA-256 collision. Floating-point zeros are normalised first, as
+    equality treats -0.0 and 0.0 alike.
+    """
+    fields = [
+        (F.col(c) + F.lit(0.0)).alias(c) if types.get(c) in ("double", "float") else F.col(c)
+        for c in columns
+    ]
+    canonical = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.sha2(canonical, 256)
+
+
 def repeated_keys(records: DataFrame, key: str, line: str, data_columns: Sequence[str]) -> DataFrame:
     """Keys held by two or more records: ``records``, ``versions`` (distinct
     records comparing ``data_columns``, NULL equal to NULL), and the first and
     last ``line``.
 
-    The counts come from a narrow projection; only records of repeated keys are
-    compared column by column.
+    Each record is reduced to its key, line and a fingerprint of its data columns
+    before anything is shuffled, so wide text columns never leave their task.
     """
-    counted = (
-        records.groupBy(key)
+    types = dict(records.dtypes)
+    narrow = records.select(key, line, record_fingerprint(data_columns, types).alias("__fp"))
+    return (
+        narrow.groupBy(key)
         .agg(
-            F.count(F.lit(1)).alias("records"),
+            F.count(F.lit(1)).cast("long").alias("records"),
+            F.count_distinct("__fp").cast("long").alias("versions"),
             F.min(line).alias("first_line"),
             F.max(line).alias("last_line"),
         )
         .where(F.col("records") > 1)
     )
-    repeated = records.join(counted.select(key), key, "left_semi")
-    versions = repeated.select(*data_columns).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
-    return counted.join(versions, key).select(
-        key,
-        F.col("records").cast("long"),
-        F.col("versions").cast("long"),
-        "first_line",
-        "last_line",
-    )
