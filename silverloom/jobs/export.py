@@ -30,11 +30,13 @@ from silverloom.operators.profile import approx_members, repeated_keys
 from silverloom.operators.tables import build_games as build_games_op
 from silverloom.operators.tables import build_media, build_metrics as build_metrics_op, rank_value
 from silverloom.operators.tokens import list_names, list_pieces, stacked_names
+from silverloom.plans import changes
 from silverloom.schema import (
     BRIDGES,
     EXPORT_COLUMNS,
     EXPORT_LINE,
     FULL_AUDIO_COLUMN,
+    GAMES_BUILD_COLUMNS,
     LIST_COLUMNS,
     METRICS_BUILD_COLUMNS,
 )
@@ -438,3 +440,31 @@ FROM counted c JOIN versions v ON c.game_id = v.game_id
 def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cleaned names per list column (HyperLogLog++)."""
     return approx_members(_export(spark, data_dir), [c.source for c in LIST_COLUMNS])
+
+
+# --- what a load would change ----------------------------------------------------------
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game: new, changed, unchanged or gone, export against published games."""
+    return changes.export_changes(_export(spark, data_dir), read_table(spark, data_dir, "live_games"))
+
+
+_GAME_COMPARED = [c for c in GAMES_BUILD_COLUMNS if c != "game_id"]
+EXPORT_CHANGES_SQL = f"""
+WITH latest AS (
+    SELECT * FROM game_export
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY export_line DESC) = 1
+),
+built AS (
+    SELECT {', '.join(c for c in GAMES_BUILD_COLUMNS if c != 'release_date')},
+           {release_date_sql('release_date')} AS release_date
+    FROM latest
+)
+SELECT coalesce(b.game_id, l.game_id) AS game_id,
+       CASE WHEN l.game_id IS NULL THEN 'new'
+            WHEN b.game_id IS NULL THEN 'gone'
+            WHEN {' AND '.join(f'b.{c} IS NOT DISTINCT FROM l.{c}' for c in _GAME_COMPARED)} THEN 'unchanged'
+            ELSE 'changed' END AS status
+FROM built b FULL OUTER JOIN live_games l ON b.game_id = l.game_id
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from silverloom.plans import reports
+from silverloom.plans import changes, reports
 from silverloom.sources.catalog import read_live_layer
 
 RECENT = "CAST(current_date - INTERVAL {months} MONTH AS DATE)"
@@ -302,3 +302,14 @@ SELECT metric_id,
        CAST(positive AS DOUBLE) / NULLIF(CAST(CAST(positive AS BIGINT) + negative AS DOUBLE), 0) AS score
 FROM live_metrics
 """
+
+
+def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.release_calendar(_layer(spark, data_dir)["games"])
+
+
+RELEASE_CALENDAR_SQL = """
+SELECT CAST(date_trunc('month', release_date) AS DATE) AS release_month, COUNT(*) AS games,
+       COUNT(*) FILTER (WHERE price = 0) AS free_games, AVG(price) AS mean_price
+FROM live_games GROUP BY 1
+"""

@@ -15,17 +15,17 @@ from silverloom.operators.tokens import list_pieces
 from silverloom.schema import EXPORT_LINE, GAMES_BUILD_COLUMNS, METRICS_BUILD_COLUMNS
 
 
-def build_games(export: DataFrame) -> DataFrame:
+def build_games(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 19 descriptive columns of every record, release date parsed.
 
     No filter and no dedupe: a repeated game id stays and is reported by the
-    uniqueness check, which blocks publishing.
+    uniqueness check, which blocks publishing. ``keep`` columns lead the result.
     """
     cols = [
         parse_date_multi("release_date").alias("release_date") if c == "release_date" else F.col(c)
         for c in GAMES_BUILD_COLUMNS
     ]
-    return export.select(*cols)
+    return export.select(*keep, *cols)
 
 
 def rank_value(c: str = "score_rank"):

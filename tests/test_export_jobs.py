@@ -27,3 +27,11 @@ def test_matches_sql(spark, data_root, scale, name):
     cols, rows = duckdb_rows(data_dir, getattr(export, name.upper() + "_SQL"))
     df = getattr(export, name)(spark, data_dir)
     assert_same_rows(df, cols, rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_export_changes(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    cols, rows = duckdb_rows(data_dir, export.EXPORT_CHANGES_SQL)
+    assert_same_rows(export.export_changes(spark, data_dir), cols, rows)
+    assert {r[1] for r in rows} >= {"new", "changed", "gone"}

@@ -32,6 +32,7 @@ CASES = [
     ("derive_columns", False),
     ("percent_of_total", False),
     ("safe_ratio", False),
+    ("release_calendar", False),
 ]
 
 
