@@ -62,6 +62,18 @@ def _column_rules(contract: TableContract, rules) -> list[tuple[str, str, str]]:
     return out
 
 
+def column_rule_metrics(contract: TableContract, rules=(NOT_NULL, DOMAIN)) -> list[tuple[str, str, str]]:
+    """``(rule, column, metric SQL)`` for the per-column rules of a table, as
+    aggregate expressions that can be observed while the table is written."""
+    return [(rule, col, f"count_if({cond})") for rule, col, cond in _column_rules(contract, rules)]
+
+
+def key_rules_report(tables: Mapping[str, DataFrame], contracts=SILVER, names=None) -> DataFrame:
+    """The uniqueness and reference rules only."""
+    frames = [check_unique(tables, contracts, names), check_foreign_key(tables, contracts, names)]
+    return _union(frames)
+
+
 def column_rule_counts(
     df: DataFrame, contract: TableContract, rules=(NOT_NULL, DOMAIN), table_name: str | None = None
 ) -> DataFrame | None:

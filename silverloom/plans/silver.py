@@ -19,6 +19,7 @@ lineage stays short and a lost executor only recomputes from written files.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,16 +86,21 @@ def build_silver(
     """The 16 silver tables built from ``export`` (not validated).
 
     ``row_order`` names the columns that give file order: ``export_line`` for a
-    stored export, or ``SOURCE_ORDER`` for CSV read with its source order.
+    stored export, or ``SOURCE_ORDER`` for CSV read with its source order. The
+    normalised tables and the three numbered tables do not depend on each other,
+    so their eager steps (written tokens and dimensions, checkpointed orders)
+    run as concurrent Spark jobs.
     """
-    normalized, _ = build_normalized(spark, export, work_dir)
-    tables = {
-        "games": build_games(export),
-        "metrics": build_metrics(export, row_order),
+    steps = {
+        "normalized": lambda: build_normalized(spark, export, work_dir)[0],
+        "metrics": lambda: build_metrics(export, row_order),
+        "screenshots": lambda: build_media(export, "screenshots", "screenshot_id", row_order),
+        "movies": lambda: build_media(export, "movies", "movie_id", row_order),
     }
-    tables.update(normalized)
-    tables["screenshots"] = build_media(export, "screenshots", "screenshot_id", row_order)
-    tables["movies"] = build_media(export, "movies", "movie_id", row_order)
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        built = {name: future.result() for name, future in futures.items()}
+    tables = {"games": build_games(export), **built.pop("normalized"), **built}
     return {name: tables[name] for name in SILVER_TABLES}
 
 

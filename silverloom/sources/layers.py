@@ -18,12 +18,12 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silverloom.operators.conform import conform
-from silverloom.operators.quality import quality_report
+from silverloom.operators.quality import column_rule_metrics, key_rules_report
 from silverloom.schema import SILVER, TableContract
 from silverloom.sources.storage import new_run_id
 
@@ -152,32 +152,36 @@ def publish_validated(
 ) -> tuple[DataFrame, str, bool]:
     """Stage, check and publish a candidate layer all-or-nothing.
 
-    The candidate tables are written to a new run (not yet visible), read back
-    and checked with every rule of ``contracts`` whose tables are all present.
+    The candidate tables are written to a new run (not yet visible) while their
+    row counts and per-column rules are observed in the same pass; the staged
+    files are then checked for repeated keys and orphan references. Every rule
+    of ``contracts`` whose tables are all present is applied.
     The run is committed only when every count is zero. Returns the summary
     (``table_name, row_count, violations, published`` per table, named by
     ``labels`` when given), the run id and whether it was published.
     """
     run_id = new_run_id()
-    write_run(tables, root, run_id)
+    present = {n: c for n, c in contracts.items() if n in tables}
+    observed, observations = {}, {}
+    for name, df in tables.items():
+        metrics = column_rule_metrics(present[name]) if name in present else []
+        observation = Observation(f"checks-{name}")
+        exprs = [F.count(F.lit(1)).alias("rows")] + [F.expr(m).alias(f"v{i}") for i, (_, _, m) in enumerate(metrics)]
+        observed[name] = df.observe(observation, *exprs)
+        observations[name] = observation
+    # The per-column counts come from the staging write itself.
+    write_run(observed, root, run_id)
+    counts, violations = {}, {}
+    for name, observation in observations.items():
+        values = observation.get
+        counts[name] = int(values["rows"])
+        violations[name] = sum(int(v) for k, v in values.items() if k != "rows")
     staged = read_run(spark, root, run_id, list(tables))
-    present = {n: c for n, c in contracts.items() if n in staged}
-    violations_by_table = (
-        quality_report(staged, present)
-        .groupBy("table_name")
-        .agg(F.sum("violations").alias("n"))
-        .select("table_name", F.lit("violations").alias("kind"), "n")
-    )
-    sizes = _union_all(
-        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("rows").alias("kind"), "n")
-         for name, df in staged.items()]
-    )
-    facts = violations_by_table.unionByName(sizes).collect()
-    violations = {r["table_name"]: int(r["n"]) for r in facts if r["kind"] == "violations"}
-    counts = {r["table_name"]: int(r["n"]) for r in facts if r["kind"] == "rows"}
+    for row in key_rules_report(staged, present).groupBy("table_name").agg(F.sum("violations").alias("n")).collect():
+        violations[row["table_name"]] += int(row["n"])
     ok = all(v == 0 for v in violations.values())
     if ok:
         commit_run(spark, root, run_id, list(tables))
     label = labels or {}
-    rows = [(label.get(n, n), counts[n], violations.get(n, 0), ok) for n in tables]
+    rows = [(label.get(n, n), counts[n], violations[n], ok) for n in tables]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA), run_id, ok
