@@ -21,6 +21,7 @@ from silverloom.sources.bronze import read_export_table
 from silverloom.sources.catalog import read_live_layer
 from silverloom.sources.csv_io import export_csv, read_csv_export
 from silverloom.sources.layers import (
+    checked_report,
     publish_validated,
     read_layer,
     read_run,
@@ -37,13 +38,10 @@ def _built(spark: SparkSession, data_dir: str, job: str) -> tuple[dict[str, Data
     return build_silver(spark, export, f"{root}/work"), root
 
 
-def _staged(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
-    """The 16 built tables written once (unpublished) and read back, so every
-    check scans files instead of recomputing the build."""
+def _checked(spark: SparkSession, data_dir: str, job: str, rules) -> DataFrame:
+    """Build the 16 tables, stage them unpublished and report ``rules``."""
     tables, root = _built(spark, data_dir, job)
-    run_id = new_run_id()
-    write_run(tables, f"{root}/candidate", run_id)
-    return read_run(spark, f"{root}/candidate", run_id, list(tables))
+    return checked_report(spark, tables, f"{root}/candidate", SILVER, rules)
 
 
 # --- the load --------------------------------------------------------------------
@@ -88,23 +86,25 @@ def normalize_many(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_null(_staged(spark, data_dir, "check_not_null"))
+    return _checked(spark, data_dir, "check_not_null", (quality.NOT_NULL,))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique(_staged(spark, data_dir, "check_unique"))
+    return _checked(spark, data_dir, "check_unique", (quality.UNIQUE,))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_foreign_key(_staged(spark, data_dir, "check_foreign_key"))
+    return _checked(spark, data_dir, "check_foreign_key", (quality.FOREIGN_KEY,))
 
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_domain(_staged(spark, data_dir, "check_domain"))
+    return _checked(spark, data_dir, "check_domain", (quality.DOMAIN,))
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report(_staged(spark, data_dir, "silver_quality_report"))
+    return _checked(
+        spark, data_dir, "silver_quality_report", (quality.NOT_NULL, quality.DOMAIN, quality.UNIQUE, quality.FOREIGN_KEY)
+    )
 
 
 # --- writing layers -----------------------------------------------------------------

@@ -23,7 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silverloom.operators.conform import conform
-from silverloom.operators.quality import column_rule_metrics, key_rules_report
+from silverloom.operators.quality import (
+    check_foreign_key,
+    check_unique,
+    column_rule_metrics,
+    key_rules_report,
+)
 from silverloom.schema import SILVER, TableContract
 from silverloom.sources.storage import new_run_id
 
@@ -143,6 +148,57 @@ def refresh_layer(
     return run_id
 
 
+RULE_ROW_SCHEMA = "table_name string, rule string, columns string, violations bigint"
+
+
+def stage_checked(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    contracts: Mapping[str, TableContract] = SILVER,
+) -> tuple[str, dict[str, DataFrame], dict[str, int], list[tuple[str, str, str, int]]]:
+    """Write ``tables`` as a new, uncommitted run and observe, in the same pass,
+    each table's row count and its per-column rule counts.
+
+    Returns the run id, the staged tables read back, the row counts and the
+    per-column rule rows ``(table_name, rule, columns, violations)``.
+    """
+    run_id = new_run_id()
+    observed, observations = {}, {}
+    for name, df in tables.items():
+        metrics = column_rule_metrics(contracts[name]) if name in contracts else []
+        observation = Observation(f"checks-{name}")
+        exprs = [F.count(F.lit(1)).alias("rows")] + [F.expr(m).alias(f"v{i}") for i, (_, _, m) in enumerate(metrics)]
+        observed[name] = df.observe(observation, *exprs)
+        observations[name] = (observation, metrics)
+    write_run(observed, root, run_id)
+    counts, rule_rows = {}, []
+    for name, (observation, metrics) in observations.items():
+        values = observation.get
+        counts[name] = int(values["rows"])
+        rule_rows += [(name, rule, col, int(values[f"v{i}"])) for i, (rule, col, _) in enumerate(metrics)]
+    return run_id, read_run(spark, root, run_id, list(tables)), counts, rule_rows
+
+
+def checked_report(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    contracts: Mapping[str, TableContract] = SILVER,
+    rules=("not_null", "domain", "unique", "foreign_key"),
+) -> DataFrame:
+    """Stage ``tables`` unpublished and report the chosen rules: per-column
+    counts observed while writing, key and reference counts from the files."""
+    _, staged, _, rule_rows = stage_checked(spark, tables, root, contracts)
+    present = {n: c for n, c in contracts.items() if n in staged}
+    frames = [spark.createDataFrame([r for r in rule_rows if r[1] in rules], RULE_ROW_SCHEMA)]
+    if "unique" in rules:
+        frames.append(check_unique(staged, present))
+    if "foreign_key" in rules:
+        frames.append(check_foreign_key(staged, present))
+    return _union_all(frames)
+
+
 def publish_validated(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -155,28 +211,16 @@ def publish_validated(
     The candidate tables are written to a new run (not yet visible) while their
     row counts and per-column rules are observed in the same pass; the staged
     files are then checked for repeated keys and orphan references. Every rule
-    of ``contracts`` whose tables are all present is applied.
-    The run is committed only when every count is zero. Returns the summary
+    of ``contracts`` whose tables are all present is applied. The run is
+    committed only when every count is zero. Returns the summary
     (``table_name, row_count, violations, published`` per table, named by
     ``labels`` when given), the run id and whether it was published.
     """
-    run_id = new_run_id()
     present = {n: c for n, c in contracts.items() if n in tables}
-    observed, observations = {}, {}
-    for name, df in tables.items():
-        metrics = column_rule_metrics(present[name]) if name in present else []
-        observation = Observation(f"checks-{name}")
-        exprs = [F.count(F.lit(1)).alias("rows")] + [F.expr(m).alias(f"v{i}") for i, (_, _, m) in enumerate(metrics)]
-        observed[name] = df.observe(observation, *exprs)
-        observations[name] = observation
-    # The per-column counts come from the staging write itself.
-    write_run(observed, root, run_id)
-    counts, violations = {}, {}
-    for name, observation in observations.items():
-        values = observation.get
-        counts[name] = int(values["rows"])
-        violations[name] = sum(int(v) for k, v in values.items() if k != "rows")
-    staged = read_run(spark, root, run_id, list(tables))
+    run_id, staged, counts, rule_rows = stage_checked(spark, tables, root, present)
+    violations = {name: 0 for name in tables}
+    for name, _, _, n in rule_rows:
+        violations[name] += n
     for row in key_rules_report(staged, present).groupBy("table_name").agg(F.sum("violations").alias("n")).collect():
         violations[row["table_name"]] += int(row["n"])
     ok = all(v == 0 for v in violations.values())
