@@ -24,7 +24,6 @@ from silverloom.sources.layers import (
     checked_report,
     publish_validated,
     read_layer,
-    read_run,
     refresh_layer,
     row_counts,
     write_run,
@@ -56,30 +55,14 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_many(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the six dimensions and six bridges, then summarise each member
-    with the number of distinct games its bridge links to it."""
+    """Write the six dimensions and six bridges, and list every member with the
+    number of distinct games linked to it (its bridge's row count, known from
+    the distinct tokens the bridge is built from)."""
     root = scratch_dir(spark, "normalize_many")
     export = read_export_table(spark, data_dir)
-    tables, _ = build_normalized(spark, export, f"{root}/work")
-    run_id = new_run_id()
-    write_run(tables, f"{root}/tables", run_id)
-    written = read_run(spark, f"{root}/tables", run_id, list(tables))
-    frames = []
-    for spec in LIST_COLUMNS:
-        linked = written[spec.bridge].groupBy(spec.id_column).agg(F.count(F.lit(1)).cast("long").alias("games"))
-        dim = written[spec.dimension]
-        frames.append(
-            dim.join(linked, spec.id_column).select(
-                F.lit(spec.dimension).alias("dimension"),
-                F.col(spec.id_column).alias("member_id"),
-                "name",
-                "games",
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    tables, dims = build_normalized(spark, export, f"{root}/work")
+    write_run(tables, f"{root}/tables", new_run_id())
+    return dims.select(F.col("list_column").alias("dimension"), "member_id", "name", F.col("games").cast("long"))
 
 
 # --- checks of the built layer ------------------------------------------------------
