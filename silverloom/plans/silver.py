@@ -35,6 +35,9 @@ from silverloom.operators.tokens import stacked_names
 from silverloom.schema import EXPORT_LINE, FULL_AUDIO_COLUMN, LIST_COLUMNS, SILVER_TABLES
 
 TOKEN_COLUMNS = tuple(c.source for c in LIST_COLUMNS) + (FULL_AUDIO_COLUMN,)
+# Stored layouts of the intermediates; the partition column comes last.
+TOKENS_SCHEMA = "game_id bigint, name string, list_column string"
+DIMENSIONS_SCHEMA = "member_id int, name string, games bigint, hot boolean, list_column string"
 DIMENSION_COLUMNS = tuple(c.source for c in LIST_COLUMNS)
 
 
@@ -58,9 +61,9 @@ def build_normalized(spark: SparkSession, export: DataFrame, work_dir: str) -> t
     """Six dimensions and six bridges keyed by silver table name, plus the
     combined dimension frame ``list_column, member_id, name, games``."""
     write_tokens(export, f"{work_dir}/tokens")
-    tokens = spark.read.parquet(f"{work_dir}/tokens")
+    tokens = spark.read.schema(TOKENS_SCHEMA).parquet(f"{work_dir}/tokens")
     write_dimensions(tokens, f"{work_dir}/dimensions")
-    dims = spark.read.parquet(f"{work_dir}/dimensions")
+    dims = spark.read.schema(DIMENSIONS_SCHEMA).parquet(f"{work_dir}/dimensions")
 
     tables: dict[str, DataFrame] = {}
     for spec in LIST_COLUMNS:

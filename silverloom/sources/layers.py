@@ -85,9 +85,14 @@ def current_run_id(spark: SparkSession, root: str) -> str | None:
     return row["run_id"] if row else None
 
 
-def read_run(spark: SparkSession, root: str, run_id: str, names) -> dict[str, DataFrame]:
+def read_run(spark: SparkSession, root: str, run_id: str, names, schemas: Mapping | None = None) -> dict[str, DataFrame]:
+    """The tables of a run; with known ``schemas`` no file footer is read to plan them."""
     base = run_dir(root, run_id)
-    return {name: spark.read.parquet(f"{base}/{name}") for name in names}
+    out = {}
+    for name in names:
+        reader = spark.read.schema(schemas[name]) if schemas and name in schemas else spark.read
+        out[name] = reader.parquet(f"{base}/{name}")
+    return out
 
 
 def read_layer(
@@ -177,7 +182,8 @@ def stage_checked(
         values = observation.get
         counts[name] = int(values["rows"])
         rule_rows += [(name, rule, col, int(values[f"v{i}"])) for i, (rule, col, _) in enumerate(metrics)]
-    return run_id, read_run(spark, root, run_id, list(tables)), counts, rule_rows
+    schemas = {name: df.schema for name, df in tables.items()}
+    return run_id, read_run(spark, root, run_id, list(tables), schemas), counts, rule_rows
 
 
 def checked_report(
