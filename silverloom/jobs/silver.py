@@ -24,6 +24,7 @@ from silverloom.sources.layers import (
     checked_report,
     publish_validated,
     read_layer,
+    read_run,
     refresh_layer,
     row_counts,
     write_run,
@@ -151,19 +152,19 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five reports with one as-of date, write each to its own output
-    and count the rows written."""
+    (concurrently) and count the rows written."""
     layer = read_live_layer(spark, data_dir)
     as_of = spark.range(1).select(F.current_date()).first()[0]
-    root = scratch_dir(spark, "report_suite")
-    counts = []
-    for name, report in reports.REPORTS.items():
-        kwargs = {"as_of": as_of} if name in reports.DATED_REPORTS else {}
-        path = f"{root}/{name}"
-        report(layer, **kwargs).write.parquet(path)
-        counts.append((name, spark.read.parquet(path)))
-    written = row_counts(spark, dict(counts))
+    outputs = {
+        name: report(layer, **({"as_of": as_of} if name in reports.DATED_REPORTS else {}))
+        for name, report in reports.REPORTS.items()
+    }
+    root, run_id = scratch_dir(spark, "report_suite"), new_run_id()
+    write_run(outputs, root, run_id)
+    schemas = {name: df.schema for name, df in outputs.items()}
+    written = row_counts(spark, read_run(spark, root, run_id, list(outputs), schemas))
     return spark.createDataFrame(
-        [(name, written[name]) for name, _ in counts], "report string, row_count bigint"
+        [(name, written[name]) for name in outputs], "report string, row_count bigint"
     )
 
 
