@@ -104,3 +104,11 @@ def test_approx_members_within_five_percent(spark, data_root):
     assert set(approx) == set(exact)
     for c in columns:
         assert abs(approx[c] - exact[c]) <= 0.05 * exact[c], (c, approx[c], exact[c])
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "game_id bigint, list_column string, name string")
+    assert with_dense_id(empty, ["name"], "n").count() == 0
+    dims = build_dimensions(distinct_tokens(empty))
+    assert dims.count() == 0
+    assert build_bridges(empty, dims).count() == 0

@@ -138,3 +138,10 @@ def test_stream_restart_loses_and_doubles_nothing(spark, data_root, scratch):
     assert 0 < partial < result.count()
     assert result.count() == expected.count()
     assert result.exceptAll(expected).count() == 0
+
+
+def test_checks_on_empty_tables_report_every_rule_as_zero(spark):
+    tables = _tables(spark, [], tags=[], developers=[], links=[], shots=[])
+    report = quality.quality_report(tables).collect()
+    assert report and all(r["violations"] == 0 for r in report)
+    assert {r["rule"] for r in report} == {"not_null", "unique", "foreign_key", "domain"}
