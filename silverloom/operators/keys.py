@@ -19,7 +19,7 @@ every caller orders by a unique key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,20 +39,31 @@ def with_dense_id(
     restart_by: Sequence[str] = (),
     num_partitions: int | None = None,
     id_type: str = "int",
+    range_by: Sequence[str | Column] | None = None,
+    after_partition: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Append ``id_column`` = 1..N following ``order_by`` (ascending unless a
     column says otherwise).
 
     With ``restart_by`` (a few groups, such as the six dimensions), numbering
     restarts at 1 for each value of those columns, which then lead the order.
+
+    ``range_by`` (a leading part of the order) and ``after_partition`` let a
+    caller range-partition parent rows and derive the numbered rows inside each
+    partition, e.g. partition records by file position and only then explode
+    their lists: the sampling pass of the range partitioner then sees the cheap
+    parent rows, and the derivation runs once.
     """
     group = list(restart_by)
     order = [F.col(c).asc() for c in group] + _order_columns(order_by)
+    bounds = [F.col(c).asc() for c in group] + _order_columns(range_by) if range_by else order
     ranged = (
-        df.repartitionByRange(num_partitions, *order)
+        df.repartitionByRange(num_partitions, *bounds)
         if num_partitions
-        else df.repartitionByRange(*order)
+        else df.repartitionByRange(*bounds)
     )
+    if after_partition is not None:
+        ranged = after_partition(ranged)
     tagged = (
         ranged.sortWithinPartitions(*order)
         .withColumn("__seq", F.monotonically_increasing_id())

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from silverloom.functions.dates import parse_date_multi
 from silverloom.functions.numeric import cast_lenient, fill_null
-from silverloom.functions.text import is_non_blank
+from silverloom.functions.text import clean_list_column, is_non_blank
 from silverloom.operators.keys import with_dense_id
-from silverloom.operators.tokens import list_pieces
 from silverloom.schema import EXPORT_LINE, GAMES_BUILD_COLUMNS, METRICS_BUILD_COLUMNS
 
 
@@ -52,7 +51,16 @@ def build_media(
 
     Pieces are cleaned like any list but neither trimmed nor deduplicated; only
     NULL and empty pieces drop. Ids follow file order, then list position.
+    Records are range-partitioned by file order first and cleaned after the
+    shuffle, so the cleaning runs once per record.
     """
-    pieces = list_pieces(export, column, [*row_order, "game_id"], piece="url").where(is_non_blank("url"))
-    numbered = with_dense_id(pieces, [*row_order, "position"], id_column)
+    records = export.select(*row_order, "game_id", column)
+
+    def kept_pieces(partitioned: DataFrame) -> DataFrame:
+        pieces = partitioned.select(*row_order, "game_id", F.posexplode(clean_list_column(column)).alias("position", "url"))
+        return pieces.where(is_non_blank("url"))
+
+    numbered = with_dense_id(
+        records, [*row_order, "position"], id_column, range_by=list(row_order), after_partition=kept_pieces
+    )
     return numbered.select(id_column, "game_id", "url")
