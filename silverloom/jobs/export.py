@@ -380,9 +380,21 @@ KEY_BY_ROW_ORDER_SQL = "SELECT export_line, CAST(row_number() OVER (ORDER BY exp
 
 
 def key_by_list_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept tag occurrences numbered 1..N by file order, then list position."""
-    names = list_names(_export(spark, data_dir), "tags", [EXPORT_LINE])
-    return with_dense_id(names, [EXPORT_LINE, "position"], "token_id").select("token_id", EXPORT_LINE, "name")
+    """Kept tag occurrences numbered 1..N by file order, then list position.
+
+    Records are range-partitioned by file order before their tags are cleaned
+    and exploded inside each partition, so the cleaning runs once."""
+    records = _export(spark, data_dir).select(EXPORT_LINE, "tags")
+
+    def kept_names(partitioned: DataFrame) -> DataFrame:
+        pieces = partitioned.select(EXPORT_LINE, F.posexplode(text.clean_list_column("tags")).alias("position", "piece"))
+        names = pieces.select(EXPORT_LINE, "position", text.normalize_whitespace("piece").alias("name"))
+        return names.where(text.is_non_blank("name"))
+
+    numbered = with_dense_id(
+        records, [EXPORT_LINE, "position"], "token_id", range_by=[EXPORT_LINE], after_partition=kept_names
+    )
+    return numbered.select("token_id", EXPORT_LINE, "name")
 
 
 KEY_BY_LIST_POSITION_SQL = f"""
