@@ -7,8 +7,9 @@ numbering here stays distributed:
    holds a contiguous, sorted slice of the order;
 2. tag each row with ``monotonically_increasing_id()``, whose upper bits are the
    partition index and lower 33 bits the row's place inside the partition;
-3. checkpoint, because range bounds are sampled and a re-evaluation could cut
-   the slices differently (the checkpoint also survives a lost executor);
+3. write the tagged rows once to the shared folder and read them back, because
+   range bounds are sampled and a re-evaluation could cut the slices
+   differently (the written rows also survive a lost executor);
 4. count rows per partition slice -- one small row per slice -- and turn the
    counts into running offsets;
 5. join the offsets back and add each row's place inside its slice.
@@ -24,6 +25,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverloom.sources.storage import scratch_dir
+
 _LOCAL_BITS = 33
 
 
@@ -41,6 +44,7 @@ def with_dense_id(
     id_type: str = "int",
     range_by: Sequence[str | Column] | None = None,
     after_partition: Callable[[DataFrame], DataFrame] | None = None,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Append ``id_column`` = 1..N following ``order_by`` (ascending unless a
     column says otherwise).
@@ -53,6 +57,10 @@ def with_dense_id(
     partition, e.g. partition records by file position and only then explode
     their lists: the sampling pass of the range partitioner then sees the cheap
     parent rows, and the derivation runs once.
+
+    The tagged rows are written once as parquet to ``stage_dir`` (default: a new
+    folder in the session's shared checkpoint folder) and read back, which cuts
+    the lineage; the per-slice counts then read only the two tag columns.
     """
     group = list(restart_by)
     order = [F.col(c).asc() for c in group] + _order_columns(order_by)
@@ -68,8 +76,12 @@ def with_dense_id(
         ranged.sortWithinPartitions(*order)
         .withColumn("__seq", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright(F.col("__seq"), _LOCAL_BITS))
-        .checkpoint(eager=True)
     )
+    # Materialise the tags once: the range bounds are sampled, so a second
+    # evaluation could cut the partitions differently.
+    path = stage_dir or scratch_dir(df.sparkSession, "ids")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
 
     # One row per (group, partition) slice: its size and its first tag.
     slices = tagged.groupBy(*group, "__part").agg(
