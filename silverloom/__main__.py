@@ -13,10 +13,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from silverloom.plans import reports
-from silverloom.plans.silver import build_silver, stage_export
+from silverloom.plans.silver import load_export
 from silverloom.schema import EXPORT_LINE
 from silverloom.sources.bronze import SOURCE_ORDER, read_export_csv
-from silverloom.sources.layers import publish_validated, read_layer
+from silverloom.sources.layers import read_layer
 
 
 def _load(spark: SparkSession, args) -> int:
@@ -26,9 +26,7 @@ def _load(spark: SparkSession, args) -> int:
     else:
         export = spark.read.parquet(args.export)
         order = (EXPORT_LINE,)
-    export = stage_export(spark, export, args.work)
-    tables = build_silver(spark, export, args.work, row_order=order)
-    summary, run_id, published = publish_validated(spark, tables, args.target)
+    summary, run_id, published = load_export(spark, export, args.work, args.target, row_order=order)
     summary.show(truncate=False)
     print(f"run {run_id}: {'published' if published else 'refused'}")
     return 0 if published else 1

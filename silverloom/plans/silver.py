@@ -33,6 +33,7 @@ from silverloom.operators.normalize import (
 from silverloom.operators.tables import build_games, build_media, build_metrics
 from silverloom.operators.tokens import stacked_names
 from silverloom.schema import EXPORT_LINE, FULL_AUDIO_COLUMN, LIST_COLUMNS, SILVER_TABLES
+from silverloom.sources.layers import publish_validated
 
 TOKEN_COLUMNS = tuple(c.source for c in LIST_COLUMNS) + (FULL_AUDIO_COLUMN,)
 # Stored layouts of the intermediates; the partition column comes last.
@@ -113,3 +114,20 @@ def stage_export(spark: SparkSession, export: DataFrame, work_dir: str) -> DataF
     path = f"{work_dir}/export"
     export.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def load_export(
+    spark: SparkSession,
+    export: DataFrame,
+    work_dir: str,
+    target: str,
+    row_order: Sequence[str] = (EXPORT_LINE,),
+):
+    """The whole load: parse the export once, build the 16 tables, check them
+    and publish them all or nothing under ``target``.
+
+    Returns ``(summary, run_id, published)`` as ``publish_validated`` does.
+    """
+    staged = stage_export(spark, export, work_dir)
+    tables = build_silver(spark, staged, work_dir, row_order=row_order)
+    return publish_validated(spark, tables, target)
