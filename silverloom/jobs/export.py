@@ -98,17 +98,17 @@ def names_sql(column: str, keep: str) -> str:
     """
 
 
-def _sql_dimension(column: str) -> str:
+def dimension_sql(column: str) -> str:
     return f"""
     SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS member_id, name
     FROM (SELECT DISTINCT name FROM ({names_sql(column, 'game_id')}))
     """
 
 
-def _sql_bridge(column: str) -> str:
+def bridge_sql(column: str) -> str:
     return f"""
     SELECT DISTINCT CAST(t.game_id AS INTEGER) AS game_id, d.member_id
-    FROM ({names_sql(column, 'game_id')}) t JOIN ({_sql_dimension(column)}) d ON t.name = d.name
+    FROM ({names_sql(column, 'game_id')}) t JOIN ({dimension_sql(column)}) d ON t.name = d.name
     """
 
 
@@ -305,7 +305,7 @@ def build_dimension(spark: SparkSession, data_dir: str, column: str = "developer
     return dims.select("member_id", "name")
 
 
-BUILD_DIMENSION_SQL = _sql_dimension("developers")
+BUILD_DIMENSION_SQL = dimension_sql("developers")
 
 
 def build_bridge(spark: SparkSession, data_dir: str, column: str = "developers") -> DataFrame:
@@ -314,7 +314,7 @@ def build_bridge(spark: SparkSession, data_dir: str, column: str = "developers")
     return build_bridges(tokens, build_dimensions(tokens)).select("game_id", "member_id")
 
 
-BUILD_BRIDGE_SQL = _sql_bridge("developers")
+BUILD_BRIDGE_SQL = bridge_sql("developers")
 
 
 def _language_tokens(spark, data_dir):
@@ -332,8 +332,8 @@ def bridge_membership_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sql_audio_join(flag: str) -> str:
     return f"""
-    WITH langs AS ({_sql_dimension('supported_languages')}),
-    bridge AS ({_sql_bridge('supported_languages')}),
+    WITH langs AS ({dimension_sql('supported_languages')}),
+    bridge AS ({bridge_sql('supported_languages')}),
     audio AS (
         SELECT DISTINCT CAST(t.game_id AS INTEGER) AS game_id, l.member_id
         FROM ({names_sql('full_audio_languages', 'game_id')}) t JOIN langs l ON t.name = l.name
@@ -365,7 +365,7 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_defaults_op(bridge, BRIDGES["game_language"])
 
 
-APPLY_DEFAULTS_SQL = f"SELECT game_id, member_id AS language_id, FALSE AS has_full_audio FROM ({_sql_bridge('supported_languages')})"
+APPLY_DEFAULTS_SQL = f"SELECT game_id, member_id AS language_id, FALSE AS has_full_audio FROM ({bridge_sql('supported_languages')})"
 
 
 # --- keys, lookups and dedupe --------------------------------------------------------

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from silverloom.jobs.export import names_sql, release_date_sql
+from silverloom.jobs import export as export_jobs
+from silverloom.jobs.export import bridge_sql, dimension_sql, names_sql, release_date_sql
 from silverloom.operators import quality
 from silverloom.operators.tables import build_games
 from silverloom.plans import reports
 from silverloom.plans.silver import build_normalized, build_silver
-from silverloom.schema import GAMES, LIST_COLUMNS, LIVE_TABLES, SILVER
+from silverloom.schema import GAMES, INT16, INT32, LIST_COLUMNS, LIVE_TABLES, SILVER
 from silverloom.sources.bronze import read_export_table
 from silverloom.sources.catalog import read_live_layer
 from silverloom.sources.csv_io import export_csv, read_csv_export
@@ -185,3 +186,80 @@ NORMALIZE_MANY_SQL = " UNION ALL ".join(
     FROM (SELECT name, COUNT(DISTINCT game_id) AS games FROM ({names_sql(spec.source, 'game_id')}) GROUP BY name)"""
     for spec in LIST_COLUMNS
 )
+
+
+def _silver_tables_sql() -> str:
+    """``WITH`` clause defining the 16 built tables in DuckDB's dialect."""
+    ctes = {"games": export_jobs.BUILD_GAMES_SQL, "metrics": export_jobs.BUILD_METRICS_SQL}
+    for spec in LIST_COLUMNS:
+        ctes[spec.dimension] = f"SELECT member_id AS {spec.id_column}, name FROM ({dimension_sql(spec.source)})"
+        if spec.bridge == "game_language":
+            ctes[spec.bridge] = export_jobs.BRIDGE_MEMBERSHIP_FLAG_SQL
+        else:
+            ctes[spec.bridge] = f"SELECT game_id, member_id AS {spec.id_column} FROM ({bridge_sql(spec.source)})"
+    ctes["screenshots"] = export_jobs.BUILD_SCREENSHOTS_SQL
+    ctes["movies"] = export_jobs.BUILD_MOVIES_SQL
+    ordered = {name: ctes[name] for name in SILVER}
+    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ordered.items())
+
+
+def _rule_sql(name: str, rule: str, columns: str, count_sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, '{rule}' AS rule, '{columns}' AS columns, CAST(({count_sql}) AS BIGINT) AS violations"
+
+
+def _domain_sql(column: str, kind: str) -> str:
+    if kind == INT16:
+        return f"{column} IS NOT NULL AND ({column} < -32768 OR {column} > 32767)"
+    if kind == INT32:
+        return f"{column} IS NOT NULL AND ({column} < -2147483648 OR {column} > 2147483647)"
+    return f"length({column}) > 255"
+
+
+def _rules_sql(rules) -> str:
+    """One SELECT per rule of every silver contract, unioned."""
+    parts = []
+    for name, c in SILVER.items():
+        if quality.NOT_NULL in rules:
+            parts += [
+                _rule_sql(name, quality.NOT_NULL, col, f"SELECT count(*) FROM {name} WHERE {col} IS NULL")
+                for col in c.required
+            ]
+        if quality.DOMAIN in rules:
+            parts += [
+                _rule_sql(name, quality.DOMAIN, col, f"SELECT count(*) FROM {name} WHERE {_domain_sql(col, kind)}")
+                for col, kind in c.domains
+            ]
+        if quality.UNIQUE in rules:
+            for key in c.keys:
+                filled = " AND ".join(f"{k} IS NOT NULL" for k in key)
+                repeated = f"SELECT count(*) FROM (SELECT 1 FROM {name} WHERE {filled} GROUP BY {', '.join(key)} HAVING count(*) > 1)"
+                parts.append(_rule_sql(name, quality.UNIQUE, ",".join(key), repeated))
+        if quality.FOREIGN_KEY in rules:
+            for fk in c.foreign_keys:
+                orphans = (
+                    f"SELECT count(*) FROM {name} c WHERE c.{fk.column} IS NOT NULL AND NOT EXISTS "
+                    f"(SELECT 1 FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column})"
+                )
+                parts.append(_rule_sql(name, quality.FOREIGN_KEY, fk.column, orphans))
+    return "\nUNION ALL\n".join(parts)
+
+
+_ALL_RULES = (quality.NOT_NULL, quality.DOMAIN, quality.UNIQUE, quality.FOREIGN_KEY)
+_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}" for name in SILVER
+)
+
+SILVER_QUALITY_REPORT_SQL = f"{_silver_tables_sql()}\n{_rules_sql(_ALL_RULES)}"
+CHECK_NOT_NULL_SQL = f"{_silver_tables_sql()}\n{_rules_sql((quality.NOT_NULL,))}"
+CHECK_UNIQUE_SQL = f"{_silver_tables_sql()}\n{_rules_sql((quality.UNIQUE,))}"
+CHECK_FOREIGN_KEY_SQL = f"{_silver_tables_sql()}\n{_rules_sql((quality.FOREIGN_KEY,))}"
+CHECK_DOMAIN_SQL = f"{_silver_tables_sql()}\n{_rules_sql((quality.DOMAIN,))}"
+LAYER_REFRESH_SQL = f"{_silver_tables_sql()}\n{_ROW_COUNTS_SQL}"
+BRONZE_TO_SILVER_SQL = f"""{_silver_tables_sql()},
+rules AS ({_rules_sql(_ALL_RULES)}),
+counts AS ({_ROW_COUNTS_SQL}),
+per_table AS (SELECT table_name, sum(violations) AS violations FROM rules GROUP BY table_name)
+SELECT c.table_name, c.row_count, CAST(coalesce(p.violations, 0) AS BIGINT) AS violations,
+       (SELECT sum(violations) FROM rules) = 0 AS published
+FROM counts c LEFT JOIN per_table p ON c.table_name = p.table_name
+"""

@@ -50,3 +50,11 @@ def test_report_suite_counts_each_report(spark, data_root):
     counts = {r["report"]: r["row_count"] for r in silver.report_suite(spark, data_dir).collect()}
     for name, count in counts.items():
         assert getattr(live, name)(spark, data_dir).count() == count, name
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_quality_report_and_load_match_sql(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    for name in ("silver_quality_report", "bronze_to_silver"):
+        cols, rows = duckdb_rows(data_dir, getattr(silver, name.upper() + "_SQL"))
+        assert_same_rows(getattr(silver, name)(spark, data_dir), cols, rows)
