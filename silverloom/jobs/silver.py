@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silverloom.jobs import export as export_jobs
+from silverloom.jobs import live as live_jobs
 from silverloom.jobs.export import bridge_sql, dimension_sql, names_sql, release_date_sql
 from silverloom.operators import quality
 from silverloom.operators.tables import build_games
@@ -215,32 +216,39 @@ def _domain_sql(column: str, kind: str) -> str:
     return f"length({column}) > 255"
 
 
-def _rules_sql(rules) -> str:
-    """One SELECT per rule of every silver contract, unioned."""
+def _rules_sql(rules, tables=tuple(SILVER), labels=None) -> str:
+    """One SELECT per rule of the contracts of ``tables`` whose tables are all
+    among them, unioned; rows are named by ``labels`` when given."""
+    labels = labels or {}
     parts = []
     for name, c in SILVER.items():
+        if name not in tables:
+            continue
+        label = labels.get(name, name)
         if quality.NOT_NULL in rules:
             parts += [
-                _rule_sql(name, quality.NOT_NULL, col, f"SELECT count(*) FROM {name} WHERE {col} IS NULL")
+                _rule_sql(label, quality.NOT_NULL, col, f"SELECT count(*) FROM {name} WHERE {col} IS NULL")
                 for col in c.required
             ]
         if quality.DOMAIN in rules:
             parts += [
-                _rule_sql(name, quality.DOMAIN, col, f"SELECT count(*) FROM {name} WHERE {_domain_sql(col, kind)}")
+                _rule_sql(label, quality.DOMAIN, col, f"SELECT count(*) FROM {name} WHERE {_domain_sql(col, kind)}")
                 for col, kind in c.domains
             ]
         if quality.UNIQUE in rules:
             for key in c.keys:
                 filled = " AND ".join(f"{k} IS NOT NULL" for k in key)
                 repeated = f"SELECT count(*) FROM (SELECT 1 FROM {name} WHERE {filled} GROUP BY {', '.join(key)} HAVING count(*) > 1)"
-                parts.append(_rule_sql(name, quality.UNIQUE, ",".join(key), repeated))
+                parts.append(_rule_sql(label, quality.UNIQUE, ",".join(key), repeated))
         if quality.FOREIGN_KEY in rules:
             for fk in c.foreign_keys:
+                if fk.parent not in tables:
+                    continue
                 orphans = (
                     f"SELECT count(*) FROM {name} c WHERE c.{fk.column} IS NOT NULL AND NOT EXISTS "
                     f"(SELECT 1 FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column})"
                 )
-                parts.append(_rule_sql(name, quality.FOREIGN_KEY, fk.column, orphans))
+                parts.append(_rule_sql(label, quality.FOREIGN_KEY, fk.column, orphans))
     return "\nUNION ALL\n".join(parts)
 
 
@@ -263,3 +271,18 @@ SELECT c.table_name, c.row_count, CAST(coalesce(p.violations, 0) AS BIGINT) AS v
        (SELECT sum(violations) FROM rules) = 0 AS published
 FROM counts c LEFT JOIN per_table p ON c.table_name = p.table_name
 """
+
+_LIVE_LABELS = {silver_name: live_name for live_name, silver_name in LIVE_TABLES.items()}
+VALIDATED_PUBLISH_SQL = f"""WITH {', '.join(f'{silver_name} AS (SELECT * FROM {live_name})' for live_name, silver_name in LIVE_TABLES.items())},
+rules AS ({_rules_sql(_ALL_RULES, tuple(_LIVE_LABELS), _LIVE_LABELS)}),
+counts AS ({chr(10).join(('UNION ALL ' if i else '') + f"SELECT '{live_name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {live_name}" for i, live_name in enumerate(LIVE_TABLES))}),
+per_table AS (SELECT table_name, sum(violations) AS violations FROM rules GROUP BY table_name)
+SELECT c.table_name, c.row_count, CAST(coalesce(p.violations, 0) AS BIGINT) AS violations,
+       (SELECT sum(violations) FROM rules) = 0 AS published
+FROM counts c LEFT JOIN per_table p ON c.table_name = p.table_name
+"""
+
+REPORT_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({getattr(live_jobs, name.upper() + '_SQL')})"
+    for name in reports.REPORTS
+)
