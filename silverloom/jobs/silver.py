@@ -217,7 +217,7 @@ def _domain_sql(column: str, kind: str) -> str:
 
 
 def _rules_sql(rules, tables=tuple(SILVER), labels=None) -> str:
-    """One SELECT per rule of the contracts of ``tables`` whose tables are all
+    """One SELECT per rule of the specs of ``tables`` whose tables are all
     among them, unioned; rows are named by ``labels`` when given."""
     labels = labels or {}
     parts = []

@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverloom.schema import TableContract
+from silverloom.schema import TableSpec
 
 
-def apply_defaults(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Add each contract column that is absent from ``df`` with its declared
+def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add each spec column that is absent from ``df`` with its declared
     default (NULL when it has none). Present columns keep their values, NULLs
     included: a default never replaces an explicit NULL."""
     present = set(df.columns)
     missing = {
-        f.name: F.lit(contract.defaults.get(f.name)).cast(f.dataType)
-        for f in contract.schema.fields
+        f.name: F.lit(spec.defaults.get(f.name)).cast(f.dataType)
+        for f in spec.schema.fields
         if f.name not in present
     }
     return df.withColumns(missing) if missing else df
 
 
-def conform(df: DataFrame, contract: TableContract, *, lenient: bool = False) -> DataFrame:
-    """Columns in the contract's order and types, matched by name.
+def conform(df: DataFrame, spec: TableSpec, *, lenient: bool = False) -> DataFrame:
+    """Columns in the spec's order and types, matched by name.
 
     Defaults fill absent columns. With ``lenient``, a value that does not fit its
     published type becomes NULL instead of failing; the validated publish path
     never needs it, because the domain check refuses such values first.
     """
-    filled = apply_defaults(df, contract)
+    filled = apply_defaults(df, spec)
     if lenient:
-        return filled.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in contract.schema.fields])
-    return filled.to(contract.schema)
+        return filled.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    return filled.to(spec.schema)

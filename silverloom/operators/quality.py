@@ -1,7 +1,7 @@
-"""Data-quality checks of a silver layer, driven by the table contracts.
+"""Data-quality checks of a silver layer, driven by the table specs.
 
 Each check returns rows ``(table_name, rule, columns, violations)`` with one row
-per rule, zero counts included, so the row set depends only on the contracts.
+per rule, zero counts included, so the row set depends only on the specs.
 
 * not_null -- NULLs in a required column;
 * unique -- key values held by more than one row (rows with a NULL key skipped);
@@ -22,7 +22,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from silverloom.schema import INT16, INT32, SILVER, VARCHAR255, TableContract
+from silverloom.schema import INT16, INT32, SILVER, VARCHAR255, TableSpec
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -53,35 +53,35 @@ def _domain_violation(column: str, kind: str) -> str:
     raise ValueError(f"unknown domain {kind}")
 
 
-def _column_rules(contract: TableContract, rules) -> list[tuple[str, str, str]]:
+def _column_rules(spec: TableSpec, rules) -> list[tuple[str, str, str]]:
     out = []
     if NOT_NULL in rules:
-        out += [(NOT_NULL, c, f"{_q(c)} IS NULL") for c in contract.required]
+        out += [(NOT_NULL, c, f"{_q(c)} IS NULL") for c in spec.required]
     if DOMAIN in rules:
-        out += [(DOMAIN, c, _domain_violation(c, kind)) for c, kind in contract.domains]
+        out += [(DOMAIN, c, _domain_violation(c, kind)) for c, kind in spec.domains]
     return out
 
 
-def column_rule_metrics(contract: TableContract, rules=(NOT_NULL, DOMAIN)) -> list[tuple[str, str, str]]:
+def column_rule_metrics(spec: TableSpec, rules=(NOT_NULL, DOMAIN)) -> list[tuple[str, str, str]]:
     """``(rule, column, metric SQL)`` for the per-column rules of a table, as
     aggregate expressions that can be observed while the table is written."""
-    return [(rule, col, f"count_if({cond})") for rule, col, cond in _column_rules(contract, rules)]
+    return [(rule, col, f"count_if({cond})") for rule, col, cond in _column_rules(spec, rules)]
 
 
-def key_rules_report(tables: Mapping[str, DataFrame], contracts=SILVER, names=None) -> DataFrame:
+def key_rules_report(tables: Mapping[str, DataFrame], specs=SILVER, names=None) -> DataFrame:
     """The uniqueness and reference rules only."""
-    frames = [check_unique(tables, contracts, names), check_foreign_key(tables, contracts, names)]
+    frames = [check_unique(tables, specs, names), check_foreign_key(tables, specs, names)]
     return _union(frames)
 
 
 def column_rule_counts(
-    df: DataFrame, contract: TableContract, rules=(NOT_NULL, DOMAIN), table_name: str | None = None
+    df: DataFrame, spec: TableSpec, rules=(NOT_NULL, DOMAIN), table_name: str | None = None
 ) -> DataFrame | None:
     """Not-null and domain counts of one table in one pass over it."""
-    checks = _column_rules(contract, rules)
+    checks = _column_rules(spec, rules)
     if not checks:
         return None
-    name = table_name or contract.name
+    name = table_name or spec.name
     counts = df.selectExpr(*[f"count_if({cond}) AS __v{i}" for i, (_, _, cond) in enumerate(checks)])
     rows = ", ".join(
         f"struct({_s(name)} AS table_name, {_s(rule)} AS rule, {_s(col)} AS columns, "
@@ -102,23 +102,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return level[0]
 
 
-def _contracts_for(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract]):
-    return [(n, contracts[n]) for n in contracts if n in tables]
+def _specs_for(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]):
+    return [(n, specs[n]) for n in specs if n in tables]
 
 
 def _label(name: str, names: Mapping[str, str] | None) -> str:
     return names.get(name, name) if names else name
 
 
-def check_not_null(tables, contracts=SILVER, names: Mapping[str, str] | None = None) -> DataFrame:
+def check_not_null(tables, specs=SILVER, names: Mapping[str, str] | None = None) -> DataFrame:
     return _union(
-        [column_rule_counts(tables[n], c, (NOT_NULL,), _label(n, names)) for n, c in _contracts_for(tables, contracts)]
+        [column_rule_counts(tables[n], c, (NOT_NULL,), _label(n, names)) for n, c in _specs_for(tables, specs)]
     )
 
 
-def check_domain(tables, contracts=SILVER, names=None) -> DataFrame:
+def check_domain(tables, specs=SILVER, names=None) -> DataFrame:
     return _union(
-        [column_rule_counts(tables[n], c, (DOMAIN,), _label(n, names)) for n, c in _contracts_for(tables, contracts)]
+        [column_rule_counts(tables[n], c, (DOMAIN,), _label(n, names)) for n, c in _specs_for(tables, specs)]
     )
 
 
@@ -134,14 +134,14 @@ def _not_null_sql(cols) -> str:
     return " AND ".join(f"{_q(c)} IS NOT NULL" for c in cols)
 
 
-def check_unique(tables, contracts=SILVER, names=None) -> DataFrame:
+def check_unique(tables, specs=SILVER, names=None) -> DataFrame:
     """Repeated key values of every key, in one aggregation over all keys.
 
     Keys are integer ids; each key row carries its rule and up to two key
     columns, so all keys share one shuffle, combined map-side per value.
     """
     rules, frames = [], []
-    for n, c in _contracts_for(tables, contracts):
+    for n, c in _specs_for(tables, specs):
         for key in c.keys:
             label, cols = _label(n, names), ",".join(key)
             rules.append((label, cols))
@@ -168,14 +168,14 @@ def check_unique(tables, contracts=SILVER, names=None) -> DataFrame:
     return _with_all_rules(frames[0].sparkSession, rules, repeated, UNIQUE)
 
 
-def check_foreign_key(tables, contracts=SILVER, names=None) -> DataFrame | None:
+def check_foreign_key(tables, specs=SILVER, names=None) -> DataFrame | None:
     """Orphan references of every foreign key, with one anti-join for all.
 
     References are counted per (rule, value) first, so a value referenced by
     many rows (one studio, one tag) is a single row before the join.
     """
     rules, refs, parents = [], [], {}
-    for n, c in _contracts_for(tables, contracts):
+    for n, c in _specs_for(tables, specs):
         for fk in c.foreign_keys:
             if fk.parent not in tables:
                 continue
@@ -208,13 +208,13 @@ def check_foreign_key(tables, contracts=SILVER, names=None) -> DataFrame | None:
     return _with_all_rules(refs[0].sparkSession, rules, orphans, FOREIGN_KEY)
 
 
-def quality_report(tables: Mapping[str, DataFrame], contracts=SILVER, names=None) -> DataFrame:
+def quality_report(tables: Mapping[str, DataFrame], specs=SILVER, names=None) -> DataFrame:
     """Every rule of every table present: not-null and domain counts in one pass
     per table, then uniqueness and references."""
     frames = [
         column_rule_counts(tables[n], c, (NOT_NULL, DOMAIN), _label(n, names))
-        for n, c in _contracts_for(tables, contracts)
+        for n, c in _specs_for(tables, specs)
     ]
-    frames.append(check_unique(tables, contracts, names))
-    frames.append(check_foreign_key(tables, contracts, names))
+    frames.append(check_unique(tables, specs, names))
+    frames.append(check_foreign_key(tables, specs, names))
     return _union(frames)

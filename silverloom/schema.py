@@ -1,11 +1,11 @@
-"""Schemas and table contracts of the catalogue model.
+"""Schemas and table specs of the catalogue model.
 
 The export ("bronze") is one wide record per game with 40 data columns. The
 silver layer normalises it into 16 tables. Each silver table is described by a
-``TableContract``: its published column types, the columns that must never be
+``TableSpec``: its published column types, the columns that must never be
 NULL, its keys, its references to other tables and the value ranges its
 published types can hold. The quality checks and the publisher are driven by
-these contracts, so the games model is one configuration of generic code.
+these specs, so the games model is one configuration of generic code.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ class ForeignKey:
 
 
 @dataclass(frozen=True)
-class TableContract:
+class TableSpec:
     """What a published silver table promises.
 
     ``schema`` lists the published column types in stored order. Every field is
@@ -142,9 +142,9 @@ def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in cols])
 
 
-def _dimension_contract(spec: ListColumn) -> TableContract:
+def _dimension_spec(spec: ListColumn) -> TableSpec:
     limited = spec.source not in ("developers", "publishers")
-    return TableContract(
+    return TableSpec(
         name=spec.source,
         schema=_schema((spec.id_column, _INT), ("name", _STR)),
         required=(spec.id_column, "name"),
@@ -153,7 +153,7 @@ def _dimension_contract(spec: ListColumn) -> TableContract:
     )
 
 
-def _bridge_contract(spec: ListColumn) -> TableContract:
+def _bridge_spec(spec: ListColumn) -> TableSpec:
     cols = [("game_id", _INT), (spec.id_column, _INT)]
     required = ["game_id", spec.id_column]
     defaults = {}
@@ -161,7 +161,7 @@ def _bridge_contract(spec: ListColumn) -> TableContract:
         cols.append(("has_full_audio", _BOOL))
         required.append("has_full_audio")
         defaults["has_full_audio"] = False
-    return TableContract(
+    return TableSpec(
         name=spec.bridge,
         schema=_schema(*cols),
         required=tuple(required),
@@ -174,7 +174,7 @@ def _bridge_contract(spec: ListColumn) -> TableContract:
     )
 
 
-GAMES = TableContract(
+GAMES = TableSpec(
     name="games",
     schema=_schema(
         ("game_id", _INT), ("name", _STR), ("release_date", _DATE),
@@ -197,7 +197,7 @@ GAMES = TableContract(
     defaults={"price": 0.0},
 )
 
-METRICS = TableContract(
+METRICS = TableSpec(
     name="metrics",
     schema=_schema(
         ("metric_id", _INT), ("game_id", _INT), ("metacritic_score", _SHORT),
@@ -224,8 +224,8 @@ METRICS = TableContract(
 )
 
 
-def _media_contract(name: str, id_column: str) -> TableContract:
-    return TableContract(
+def _media_spec(name: str, id_column: str) -> TableSpec:
+    return TableSpec(
         name=name,
         schema=_schema((id_column, _INT), ("game_id", _INT), ("url", _STR)),
         required=(id_column, "url"),
@@ -234,14 +234,14 @@ def _media_contract(name: str, id_column: str) -> TableContract:
     )
 
 
-SCREENSHOTS = _media_contract("screenshots", "screenshot_id")
-MOVIES = _media_contract("movies", "movie_id")
+SCREENSHOTS = _media_spec("screenshots", "screenshot_id")
+MOVIES = _media_spec("movies", "movie_id")
 
-DIMENSIONS = {c.source: _dimension_contract(c) for c in LIST_COLUMNS}
-BRIDGES = {c.bridge: _bridge_contract(c) for c in LIST_COLUMNS}
+DIMENSIONS = {c.source: _dimension_spec(c) for c in LIST_COLUMNS}
+BRIDGES = {c.bridge: _bridge_spec(c) for c in LIST_COLUMNS}
 
 # All 16 silver tables, parents before children (the order a loader must use).
-SILVER: dict[str, TableContract] = {
+SILVER: dict[str, TableSpec] = {
     "games": GAMES,
     "metrics": METRICS,
     **DIMENSIONS,

@@ -29,7 +29,7 @@ from silverloom.operators.quality import (
     column_rule_metrics,
     key_rules_report,
 )
-from silverloom.schema import SILVER, TableContract
+from silverloom.schema import SILVER, TableSpec
 from silverloom.sources.storage import new_run_id
 
 WRITE_THREADS = 8
@@ -98,10 +98,10 @@ def read_run(spark: SparkSession, root: str, run_id: str, names, schemas: Mappin
 def read_layer(
     spark: SparkSession,
     root: str,
-    contracts: Mapping[str, TableContract] = SILVER,
+    specs: Mapping[str, TableSpec] = SILVER,
     run_id: str | None = None,
 ) -> dict[str, DataFrame]:
-    """The current (or a given) committed layer, conformed to the contracts.
+    """The current (or a given) committed layer, conformed to the specs.
 
     A validated layer always fits its published types, so the cast is exact.
     """
@@ -117,7 +117,7 @@ def read_layer(
     if marker is None:
         raise FileNotFoundError(f"run {run_id} under {root} was never committed")
     stored = read_run(spark, root, run_id, list(marker["tables"]))
-    return {n: conform(df, contracts[n]) if n in contracts else df for n, df in stored.items()}
+    return {n: conform(df, specs[n]) if n in specs else df for n, df in stored.items()}
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -140,14 +140,14 @@ def refresh_layer(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     root: str,
-    contracts: Mapping[str, TableContract] = SILVER,
+    specs: Mapping[str, TableSpec] = SILVER,
 ) -> str:
     """Replace the whole layer without validation: every table is written from
     its declared schema into a new run, which is then committed. A value that
     does not fit its declared type is stored as NULL (the validated path refuses
     such data instead)."""
     run_id = new_run_id()
-    conformed = {n: conform(df, contracts[n], lenient=True) if n in contracts else df for n, df in tables.items()}
+    conformed = {n: conform(df, specs[n], lenient=True) if n in specs else df for n, df in tables.items()}
     write_run(conformed, root, run_id)
     commit_run(spark, root, run_id, list(tables))
     return run_id
@@ -160,7 +160,7 @@ def stage_checked(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     root: str,
-    contracts: Mapping[str, TableContract] = SILVER,
+    specs: Mapping[str, TableSpec] = SILVER,
 ) -> tuple[str, dict[str, DataFrame], dict[str, int], list[tuple[str, str, str, int]]]:
     """Write ``tables`` as a new, uncommitted run and observe, in the same pass,
     each table's row count and its per-column rule counts.
@@ -171,7 +171,7 @@ def stage_checked(
     run_id = new_run_id()
     observed, observations = {}, {}
     for name, df in tables.items():
-        metrics = column_rule_metrics(contracts[name]) if name in contracts else []
+        metrics = column_rule_metrics(specs[name]) if name in specs else []
         observation = Observation(f"checks-{name}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [F.expr(m).alias(f"v{i}") for i, (_, _, m) in enumerate(metrics)]
         observed[name] = df.observe(observation, *exprs)
@@ -190,13 +190,13 @@ def checked_report(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     root: str,
-    contracts: Mapping[str, TableContract] = SILVER,
+    specs: Mapping[str, TableSpec] = SILVER,
     rules=("not_null", "domain", "unique", "foreign_key"),
 ) -> DataFrame:
     """Stage ``tables`` unpublished and report the chosen rules: per-column
     counts observed while writing, key and reference counts from the files."""
-    _, staged, _, rule_rows = stage_checked(spark, tables, root, contracts)
-    present = {n: c for n, c in contracts.items() if n in staged}
+    _, staged, _, rule_rows = stage_checked(spark, tables, root, specs)
+    present = {n: c for n, c in specs.items() if n in staged}
     frames = [spark.createDataFrame([r for r in rule_rows if r[1] in rules], RULE_ROW_SCHEMA)]
     if "unique" in rules:
         frames.append(check_unique(staged, present))
@@ -209,7 +209,7 @@ def publish_validated(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     root: str,
-    contracts: Mapping[str, TableContract] = SILVER,
+    specs: Mapping[str, TableSpec] = SILVER,
     labels: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, str, bool]:
     """Stage, check and publish a candidate layer all-or-nothing.
@@ -217,12 +217,12 @@ def publish_validated(
     The candidate tables are written to a new run (not yet visible) while their
     row counts and per-column rules are observed in the same pass; the staged
     files are then checked for repeated keys and orphan references. Every rule
-    of ``contracts`` whose tables are all present is applied. The run is
+    of ``specs`` whose tables are all present is applied. The run is
     committed only when every count is zero. Returns the summary
     (``table_name, row_count, violations, published`` per table, named by
     ``labels`` when given), the run id and whether it was published.
     """
-    present = {n: c for n, c in contracts.items() if n in tables}
+    present = {n: c for n, c in specs.items() if n in tables}
     run_id, staged, counts, rule_rows = stage_checked(spark, tables, root, present)
     violations = {name: 0 for name in tables}
     for name, _, _, n in rule_rows:
