@@ -118,6 +118,12 @@ def test_csv_scan_ignores_header_and_fails_fast(spark, scratch):
         f.write("id,title\n7,short record\n")
     with pytest.raises(Exception):
         read_export_csv(spark, bad).collect()
+    typed = os.path.join(scratch, "typed")
+    os.makedirs(typed)
+    with open(os.path.join(typed, "export.csv"), "w") as f:
+        f.write("id\n" + ",".join(["not a number"] + [""] * 39) + "\n")
+    with pytest.raises(Exception):
+        read_export_csv(spark, typed).collect()
 
 
 def test_stream_restart_loses_and_doubles_nothing(spark, data_root, scratch):
