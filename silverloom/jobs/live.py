@@ -313,3 +313,20 @@ SELECT CAST(date_trunc('month', release_date) AS DATE) AS release_month, COUNT(*
        COUNT(*) FILTER (WHERE price = 0) AS free_games, AVG(price) AS mean_price
 FROM live_games GROUP BY 1
 """
+
+
+def developer_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.developer_portfolio(_layer(spark, data_dir))
+
+
+DEVELOPER_PORTFOLIO_SQL = f"""
+SELECT d.name AS developer, COUNT(*) AS games,
+       COUNT(*) FILTER (WHERE g.release_date >= {RECENT.format(months=12)}) AS recent_games,
+       AVG(m.user_score)::DOUBLE AS media_score,
+       CAST(COUNT(*) FILTER (WHERE g.price > 0) AS DOUBLE) / COUNT(*) AS paid_share
+FROM live_games g
+JOIN live_metrics m ON g.game_id = m.game_id
+JOIN live_game_developer gd ON g.game_id = gd.game_id
+JOIN live_developers d ON gd.developer_id = d.developer_id
+GROUP BY d.name
+"""

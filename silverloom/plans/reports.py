@@ -301,3 +301,38 @@ def percent_positive(t: Tables) -> DataFrame:
 
 def positive_ratio(t: Tables) -> DataFrame:
     return t["metrics"].select("metric_id", safe_ratio().alias("score"))
+
+
+def developer_portfolio(t: Tables, *, months: int = 12, as_of=None) -> DataFrame:
+    """One profile per developer name over the games linked to it (with their
+    metrics row): ``games``, ``recent_games`` (released from ``months`` calendar
+    months before ``as_of``), ``media_score`` (mean user score) and
+    ``paid_share`` (share of those games with a price above 0). Counts are
+    combined per developer id before the name join, so a studio on a large
+    share of the catalogue never lands whole in one task."""
+    games = t["games"].select(
+        "game_id",
+        released_since("release_date", as_of, months).alias("__recent"),
+        (F.col("price") > F.lit(0)).alias("__paid"),
+    )
+    rows = games.join(t["metrics"].select("game_id", "user_score"), "game_id").join(
+        t["game_developer"].select("game_id", "developer_id"), "game_id"
+    )
+    per_id = rows.groupBy("developer_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("__recent")).alias("recent_games"),
+        F.count_if(F.col("__paid")).alias("paid_games"),
+        F.sum("user_score").alias("score_sum"),
+        F.count("user_score").alias("score_n"),
+    )
+    named = per_id.join(t["developers"].select("developer_id", "name"), "developer_id")
+    totals = named.groupBy(F.col("name").alias("developer")).agg(
+        *[F.sum(c).alias(c) for c in ("games", "recent_games", "paid_games", "score_sum", "score_n")]
+    )
+    return totals.select(
+        "developer",
+        F.col("games").cast("long").alias("games"),
+        F.col("recent_games").cast("long").alias("recent_games"),
+        _mean("score_sum", "score_n").alias("media_score"),
+        F.try_divide(F.col("paid_games").cast("double"), F.col("games").cast("double")).alias("paid_share"),
+    )

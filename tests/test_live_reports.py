@@ -33,6 +33,7 @@ CASES = [
     ("percent_of_total", False),
     ("safe_ratio", False),
     ("release_calendar", False),
+    ("developer_portfolio", False),
 ]
 
 
