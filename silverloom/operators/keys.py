@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverloom.functions.numeric import cast_strict
 from silverloom.sources.storage import scratch_dir
 
 _LOCAL_BITS = 33
@@ -99,6 +100,6 @@ def with_dense_id(
     ident = F.col("__offset") + (F.col("__seq") - F.col("__start")) + F.lit(1)
     return (
         tagged.join(offsets, [*group, "__part"], "inner")
-        .withColumn(id_column, ident.cast(id_type))
+        .withColumn(id_column, cast_strict(ident, id_type, id_column) if id_type == "int" else ident.cast(id_type))
         .drop("__seq", "__part", "__start", "__offset")
     )
