@@ -330,3 +330,19 @@ JOIN live_game_developer gd ON g.game_id = gd.game_id
 JOIN live_developers d ON gd.developer_id = d.developer_id
 GROUP BY d.name
 """
+
+
+def tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.tag_trends(_layer(spark, data_dir))
+
+
+TAG_TRENDS_SQL = """
+SELECT t.name AS tag, CAST(date_trunc('quarter', g.release_date) AS DATE) AS release_quarter,
+       COUNT(*) AS games,
+       AVG(CAST(m.positive AS DOUBLE) / NULLIF(CAST(CAST(m.positive AS BIGINT) + m.negative AS DOUBLE), 0)) AS mean_ratio
+FROM live_games g
+JOIN live_metrics m ON g.game_id = m.game_id
+JOIN live_tags_games tg ON g.game_id = tg.game_id
+JOIN live_tags t ON tg.tag_id = t.tag_id
+GROUP BY t.name, date_trunc('quarter', g.release_date)
+"""

@@ -336,3 +336,28 @@ def developer_portfolio(t: Tables, *, months: int = 12, as_of=None) -> DataFrame
         _mean("score_sum", "score_n").alias("media_score"),
         F.try_divide(F.col("paid_games").cast("double"), F.col("games").cast("double")).alias("paid_share"),
     )
+
+
+def tag_trends(t: Tables) -> DataFrame:
+    """Per tag name and release quarter (its first day): ``games`` linked to the
+    tag and ``mean_ratio``, the mean positive review ratio of those with reviews.
+    Sums are combined per tag id and quarter before the name join, so a tag on
+    almost every game is split over many tasks."""
+    games = t["games"].select("game_id", F.trunc("release_date", "quarter").alias("release_quarter"))
+    rated = games.join(t["metrics"].select("game_id", safe_ratio().alias("__ratio")), "game_id")
+    per_id = (
+        rated.join(t["tags_games"].select("game_id", "tag_id"), "game_id")
+        .groupBy("tag_id", "release_quarter")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.sum("__ratio").alias("ratio_sum"),
+            F.count("__ratio").alias("ratio_n"),
+        )
+    )
+    named = per_id.join(t["tags"].select("tag_id", "name"), "tag_id")
+    totals = named.groupBy(F.col("name").alias("tag"), "release_quarter").agg(
+        F.sum("games").cast("long").alias("games"),
+        F.sum("ratio_sum").alias("ratio_sum"),
+        F.sum("ratio_n").alias("ratio_n"),
+    )
+    return totals.select("tag", "release_quarter", "games", _mean("ratio_sum", "ratio_n").alias("mean_ratio"))

@@ -34,6 +34,7 @@ CASES = [
     ("safe_ratio", False),
     ("release_calendar", False),
     ("developer_portfolio", False),
+    ("tag_trends", False),
 ]
 
 
