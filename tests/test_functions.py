@@ -32,7 +32,7 @@ NAME_CASES = [
     ("#lang_french", ["french"]),
     ("Acme, Inc.", ["Acme", "Inc."]),
     ("Shoot 'Em Up", ["Shoot Em Up"]),
-    (" Indie", [" Indie"]),
+    ("\u00a0Indie", [" Indie"]),  # a leading no-break space
 ]
 
 URL_CASES = [
