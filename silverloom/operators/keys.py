@@ -65,7 +65,10 @@ def with_dense_id(
     """
     group = list(restart_by)
     order = [F.col(c).asc() for c in group] + _order_columns(order_by)
-    bounds = [F.col(c).asc() for c in group] + _order_columns(range_by) if range_by else order
+    # With ``range_by`` the partitions follow that prefix of the order alone; each
+    # restart group is then contiguous inside a partition (it leads the local
+    # sort) and in partition order across partitions, which is all the offsets need.
+    bounds = _order_columns(range_by) if range_by else order
     ranged = (
         df.repartitionByRange(num_partitions, *bounds)
         if num_partitions

@@ -64,3 +64,54 @@ def build_media(
         records, [*row_order, "position"], id_column, range_by=list(row_order), after_partition=kept_pieces
     )
     return numbered.select(id_column, "game_id", "url")
+
+
+def _tag_piece(kind: str):
+    """A lambda for ``transform`` that tags each list piece with its table and place."""
+    return lambda piece, i: F.struct(F.lit(kind).alias("kind"), i.alias("position"), piece.alias("url"))
+
+
+def build_numbered_tables(
+    export: DataFrame,
+    media: Sequence[tuple[str, str]] = (("screenshots", "screenshot_id"), ("movies", "movie_id")),
+    row_order: Sequence[str] = (EXPORT_LINE,),
+) -> dict[str, DataFrame]:
+    """``metrics`` and one table per ``(column, id column)`` in ``media``, all
+    numbered in a single pass.
+
+    Records are range-partitioned by file order once; inside each partition a
+    record yields its metrics row and its kept URL pieces, each tagged with the
+    table it belongs to, and numbering restarts per table. The result equals
+    ``build_metrics`` and ``build_media`` for each column, with one shuffle and
+    one staging write instead of one per table.
+    """
+    metric_cols = [rank_value().alias("score_rank") if c == "score_rank" else F.col(c) for c in METRICS_BUILD_COLUMNS]
+    records = export.select(*row_order, *metric_cols, *[column for column, _ in media])
+
+    def tagged_rows(partitioned: DataFrame) -> DataFrame:
+        parts = [F.array(F.struct(F.lit("metrics").alias("kind"), F.lit(-1).alias("position"), F.lit(None).cast("string").alias("url")))]
+        for column, _ in media:
+            parts.append(
+                F.transform(F.coalesce(clean_list_column(column), F.array().cast("array<string>")), _tag_piece(column))
+            )
+        rows = partitioned.select(*row_order, *METRICS_BUILD_COLUMNS, F.inline(F.concat(*parts)))
+        return rows.where((F.col("kind") == F.lit("metrics")) | is_non_blank("url"))
+
+    numbered = with_dense_id(
+        records,
+        [*row_order, "position"],
+        "__id",
+        restart_by=["kind"],
+        range_by=list(row_order),
+        after_partition=tagged_rows,
+    )
+    tables = {
+        "metrics": numbered.where(F.col("kind") == F.lit("metrics")).select(
+            F.col("__id").alias("metric_id"), *METRICS_BUILD_COLUMNS
+        )
+    }
+    for column, id_column in media:
+        tables[column] = numbered.where(F.col("kind") == F.lit(column)).select(
+            F.col("__id").alias(id_column), "game_id", "url"
+        )
+    return tables

@@ -9,8 +9,9 @@ Plan, for an export of any size:
    names and written the same way;
 3. each bridge resolves names to ids with the skew-safe lookup; the language
    bridge first joins the full-audio tokens on ``(game_id, name)``;
-4. games, metrics, screenshots and movies are projections of the export; the
-   last three get file-order ids.
+4. games is a projection of the export; metrics, screenshots and movies get
+   file-order ids in one pass (records are range-partitioned once and each
+   partition emits all three kinds of rows).
 
 Intermediates go to ``work_dir``, a folder in the shared checkpoint area, so
 lineage stays short and a lost executor only recomputes from written files.
@@ -30,7 +31,7 @@ from silverloom.operators.normalize import (
     distinct_tokens,
     language_bridge,
 )
-from silverloom.operators.tables import build_games, build_media, build_metrics
+from silverloom.operators.tables import build_games, build_numbered_tables
 from silverloom.operators.tokens import stacked_names
 from silverloom.schema import EXPORT_LINE, FULL_AUDIO_COLUMN, LIST_COLUMNS, SILVER_TABLES
 from silverloom.sources.layers import publish_validated
@@ -91,20 +92,18 @@ def build_silver(
 
     ``row_order`` names the columns that give file order: ``export_line`` for a
     stored export, or ``SOURCE_ORDER`` for CSV read with its source order. The
-    normalised tables and the three numbered tables do not depend on each other,
-    so their eager steps (written tokens and dimensions, checkpointed orders)
-    run as concurrent Spark jobs.
+    normalised tables and the numbered tables (metrics, screenshots and movies,
+    numbered in one pass) do not depend on each other, so their eager steps run
+    as concurrent Spark jobs.
     """
     steps = {
         "normalized": lambda: build_normalized(spark, export, work_dir)[0],
-        "metrics": lambda: build_metrics(export, row_order),
-        "screenshots": lambda: build_media(export, "screenshots", "screenshot_id", row_order),
-        "movies": lambda: build_media(export, "movies", "movie_id", row_order),
+        "numbered": lambda: build_numbered_tables(export, row_order=row_order),
     }
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
         built = {name: future.result() for name, future in futures.items()}
-    tables = {"games": build_games(export), **built.pop("normalized"), **built}
+    tables = {"games": build_games(export), **built["normalized"], **built["numbered"]}
     return {name: tables[name] for name in SILVER_TABLES}
 
 
