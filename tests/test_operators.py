@@ -112,3 +112,19 @@ def test_empty_inputs(spark):
     dims = build_dimensions(distinct_tokens(empty))
     assert dims.count() == 0
     assert build_bridges(empty, dims).count() == 0
+
+
+def test_one_pass_numbering_equals_separate_builders(spark, data_root):
+    from silverloom.operators.tables import build_media, build_metrics, build_numbered_tables
+
+    for scale in ("sf0.001", "odd"):
+        export = read_export_table(spark, os.path.join(data_root, scale))
+        together = build_numbered_tables(export)
+        separate = {
+            "metrics": build_metrics(export),
+            "screenshots": build_media(export, "screenshots", "screenshot_id"),
+            "movies": build_media(export, "movies", "movie_id"),
+        }
+        for name, df in separate.items():
+            assert together[name].dtypes == df.dtypes, name
+            assert together[name].exceptAll(df).count() == 0 and df.exceptAll(together[name]).count() == 0, name
