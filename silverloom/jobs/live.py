@@ -346,3 +346,20 @@ JOIN live_tags_games tg ON g.game_id = tg.game_id
 JOIN live_tags t ON tg.tag_id = t.tag_id
 GROUP BY t.name, date_trunc('quarter', g.release_date)
 """
+
+
+def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.price_bands(_layer(spark, data_dir))
+
+
+PRICE_BANDS_SQL = """
+SELECT CASE WHEN g.price IS NULL THEN NULL WHEN g.price = 0 THEN 'free'
+            WHEN g.price <= 5 THEN 'up to 5' WHEN g.price <= 10 THEN 'up to 10'
+            WHEN g.price <= 20 THEN 'up to 20' WHEN g.price <= 40 THEN 'up to 40'
+            ELSE 'over 40' END AS price_band,
+       COUNT(*) AS games,
+       AVG(m.average_playtime_forever)::DOUBLE AS mean_playtime,
+       AVG(CAST(m.positive AS DOUBLE) / NULLIF(CAST(CAST(m.positive AS BIGINT) + m.negative AS DOUBLE), 0)) AS mean_ratio
+FROM live_games g JOIN live_metrics m ON g.game_id = m.game_id
+GROUP BY 1
+"""

@@ -361,3 +361,32 @@ def tag_trends(t: Tables) -> DataFrame:
         F.sum("ratio_n").alias("ratio_n"),
     )
     return totals.select("tag", "release_quarter", "games", _mean("ratio_sum", "ratio_n").alias("mean_ratio"))
+
+
+# Upper bounds of the paid price bands; prices above the last form one band.
+PRICE_BAND_LIMITS = (5, 10, 20, 40)
+
+
+def price_band(price: Column, limits=PRICE_BAND_LIMITS) -> Column:
+    """``free``, ``up to <limit>`` for the first limit the price does not exceed,
+    or ``over <last limit>``; NULL for a missing price."""
+    band = F.when(price.isNull(), F.lit(None).cast("string")).when(price == F.lit(0.0), F.lit("free"))
+    for limit in limits:
+        band = band.when(price <= F.lit(float(limit)), F.lit(f"up to {limit}"))
+    return band.otherwise(F.lit(f"over {limits[-1]}"))
+
+
+def price_bands(t: Tables, *, limits=PRICE_BAND_LIMITS) -> DataFrame:
+    """Per price band: ``games`` (joined to their metrics), ``mean_playtime``
+    (all-time average playtime) and ``mean_ratio`` (positive review ratio of
+    the games with reviews). Partial aggregation combines each band map-side,
+    so a band holding most games is never shuffled whole."""
+    games = t["games"].select("game_id", price_band(F.col("price"), limits).alias("price_band"))
+    rows = games.join(
+        t["metrics"].select("game_id", "average_playtime_forever", safe_ratio().alias("__ratio")), "game_id"
+    )
+    return rows.groupBy("price_band").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg("average_playtime_forever").alias("mean_playtime"),
+        F.avg("__ratio").alias("mean_ratio"),
+    )

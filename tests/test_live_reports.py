@@ -35,6 +35,7 @@ CASES = [
     ("release_calendar", False),
     ("developer_portfolio", False),
     ("tag_trends", False),
+    ("price_bands", False),
 ]
 
 
