@@ -363,3 +363,18 @@ SELECT CASE WHEN g.price IS NULL THEN NULL WHEN g.price = 0 THEN 'free'
 FROM live_games g JOIN live_metrics m ON g.game_id = m.game_id
 GROUP BY 1
 """
+
+
+def platform_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.platform_mix(_layer(spark, data_dir))
+
+
+PLATFORM_MIX_SQL = """
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN g.windows THEN 'windows' END, CASE WHEN g.mac THEN 'mac' END,
+                                 CASE WHEN g.linux THEN 'linux' END), ''), 'none') AS platforms,
+       COUNT(*) AS games,
+       AVG(g.price) AS mean_price,
+       AVG(CAST(m.positive AS DOUBLE) / NULLIF(CAST(CAST(m.positive AS BIGINT) + m.negative AS DOUBLE), 0)) AS mean_ratio
+FROM live_games g JOIN live_metrics m ON g.game_id = m.game_id
+GROUP BY 1
+"""

@@ -57,7 +57,8 @@ def with_dense_id(
     caller range-partition parent rows and derive the numbered rows inside each
     partition, e.g. partition records by file position and only then explode
     their lists: the sampling pass of the range partitioner then sees the cheap
-    parent rows, and the derivation runs once.
+    parent rows, and the derivation runs once. ``after_partition`` must keep
+    rows in their partition (projections, filters, explodes), never repartition.
 
     The tagged rows are written once as parquet to ``stage_dir`` (default: a new
     folder in the session's shared checkpoint folder) and read back, which cuts

@@ -390,3 +390,30 @@ def price_bands(t: Tables, *, limits=PRICE_BAND_LIMITS) -> DataFrame:
         F.avg("average_playtime_forever").alias("mean_playtime"),
         F.avg("__ratio").alias("mean_ratio"),
     )
+
+
+def platform_set(windows: Column, mac: Column, linux: Column) -> Column:
+    """The supported desktop platforms joined by ``+`` (``none`` when no flag is
+    true; a NULL flag counts as not supported)."""
+    listed = F.concat_ws(
+        "+",
+        F.when(windows, F.lit("windows")),
+        F.when(mac, F.lit("mac")),
+        F.when(linux, F.lit("linux")),
+    )
+    return F.when(listed == F.lit(""), F.lit("none")).otherwise(listed)
+
+
+def platform_mix(t: Tables) -> DataFrame:
+    """Per set of supported platforms: ``games`` (joined to their metrics),
+    ``mean_price`` and ``mean_ratio`` (positive review ratio of the games with
+    reviews). Few groups, each combined map-side before the shuffle."""
+    games = t["games"].select(
+        "game_id", "price", platform_set(F.col("windows"), F.col("mac"), F.col("linux")).alias("platforms")
+    )
+    rows = games.join(t["metrics"].select("game_id", safe_ratio().alias("__ratio")), "game_id")
+    return rows.groupBy("platforms").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg("price").alias("mean_price"),
+        F.avg("__ratio").alias("mean_ratio"),
+    )

@@ -36,6 +36,7 @@ CASES = [
     ("developer_portfolio", False),
     ("tag_trends", False),
     ("price_bands", False),
+    ("platform_mix", False),
 ]
 
 
