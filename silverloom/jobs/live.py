@@ -378,3 +378,23 @@ SELECT coalesce(nullif(concat_ws('+', CASE WHEN g.windows THEN 'windows' END, CA
 FROM live_games g JOIN live_metrics m ON g.game_id = m.game_id
 GROUP BY 1
 """
+
+
+def owner_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.owner_brackets(_layer(spark, data_dir))
+
+
+OWNER_BRACKETS_SQL = r"""
+WITH parsed AS (
+    SELECT g.game_id, g.peak_ccu,
+           CASE WHEN regexp_full_match(g.estimated_owners, '\s*([0-9]+)\s*-\s*([0-9]+)\s*')
+                THEN TRY_CAST(regexp_extract(g.estimated_owners, '^\s*([0-9]+)\s*-\s*([0-9]+)\s*$', 1) AS BIGINT) END AS owners_low,
+           CASE WHEN regexp_full_match(g.estimated_owners, '\s*([0-9]+)\s*-\s*([0-9]+)\s*')
+                THEN TRY_CAST(regexp_extract(g.estimated_owners, '^\s*([0-9]+)\s*-\s*([0-9]+)\s*$', 2) AS BIGINT) END AS owners_high
+    FROM live_games g
+)
+SELECT p.owners_low, p.owners_high, COUNT(*) AS games, AVG(p.peak_ccu)::DOUBLE AS mean_peak_ccu,
+       AVG(CAST(m.positive AS BIGINT) + m.negative)::DOUBLE AS mean_reviews
+FROM parsed p JOIN live_metrics m ON p.game_id = m.game_id
+GROUP BY p.owners_low, p.owners_high
+"""

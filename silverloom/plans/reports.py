@@ -417,3 +417,26 @@ def platform_mix(t: Tables) -> DataFrame:
         F.avg("price").alias("mean_price"),
         F.avg("__ratio").alias("mean_ratio"),
     )
+
+
+# An owner bracket as the store writes it: two whole numbers joined by " - ".
+OWNER_BRACKET = r"^\s*([0-9]+)\s*-\s*([0-9]+)\s*$"
+
+
+def owner_brackets(t: Tables) -> DataFrame:
+    """Per estimated-owner bracket (``owners_low``, ``owners_high`` parsed from
+    text such as ``20000 - 50000``; NULL when the text has another shape):
+    ``games`` joined to their metrics, ``mean_peak_ccu`` and ``mean_reviews``."""
+    owners = F.col("estimated_owners")
+    games = t["games"].select(
+        "game_id",
+        "peak_ccu",
+        F.when(owners.rlike(OWNER_BRACKET), F.regexp_extract(owners, OWNER_BRACKET, 1).try_cast("long")).alias("owners_low"),
+        F.when(owners.rlike(OWNER_BRACKET), F.regexp_extract(owners, OWNER_BRACKET, 2).try_cast("long")).alias("owners_high"),
+    )
+    rows = games.join(t["metrics"].select("game_id", total_reviews().alias("__reviews")), "game_id")
+    return rows.groupBy("owners_low", "owners_high").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg("peak_ccu").alias("mean_peak_ccu"),
+        F.avg("__reviews").alias("mean_reviews"),
+    )

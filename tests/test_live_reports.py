@@ -37,6 +37,7 @@ CASES = [
     ("tag_trends", False),
     ("price_bands", False),
     ("platform_mix", False),
+    ("owner_brackets", False),
 ]
 
 
