@@ -104,3 +104,18 @@ def test_sort_rows_positions(spark):
     t = layer(spark, [], [], genres=[(1, "b"), (2, "Z"), (3, "a")], game_genre=[(1, 1), (2, 1), (1, 2), (2, 3), (3, 3)])
     got = [tuple(r) for r in reports.sort_rows(t).collect()]
     assert got == [(1, "a", 2), (2, "b", 2), (3, "Z", 1)]
+
+
+def test_price_bands_edges(spark):
+    prices = [None, 0.0, 5.0, 5.01, 40.0, 40.01]
+    t = layer(spark, [game(i, price=p) for i, p in enumerate(prices, 1)], [metric(i, 3, 1) for i in range(1, 7)])
+    got = {r["price_band"]: r["games"] for r in reports.price_bands(t).collect()}
+    assert got == {None: 1, "free": 1, "up to 5": 1, "up to 10": 1, "up to 40": 1, "over 40": 1}
+
+
+def test_platform_sets(spark):
+    sets = [(True, True, True), (True, False, False), (False, False, False), (None, True, None)]
+    t = layer(spark, [game(i, platforms=p) for i, p in enumerate(sets, 1)], [metric(i) for i in range(1, 5)])
+    got = {r["platforms"]: r["games"] for r in reports.platform_mix(t).collect()}
+    assert got == {"windows+mac+linux": 1, "windows": 1, "none": 1, "mac": 1}
+    assert all(r["mean_ratio"] is None for r in reports.platform_mix(t).collect())
