@@ -56,3 +56,14 @@ def test_reports_push_filters_to_the_scan(spark, small_dir):
     plan = live_jobs.acclaimed_in_genre(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(release_date), GreaterThanOrEqual(release_date" in plan
     assert "EqualTo(name,RPG)" in plan
+
+
+def test_bridge_lookup_broadcasts_only_hot_names(spark, small_dir):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = export_jobs.build_bridge(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
