@@ -38,6 +38,9 @@ MARGIN = 4.0
 #: Sets of a bucket, and shingles of a cluster, that one block holds on average.
 BLOCK_SETS = 8192
 BLOCK_SHINGLES = 2_000_000
+#: Members of clusters (24 bytes each) that are broadcast to pick out their texts; more
+#: are joined by a shuffle.
+BROADCAST_MEMBERS = 1_000_000
 
 _FACTORS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = mix(np.arange(1001, MINIMA + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -209,8 +212,10 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, threshold:
     """A spanning forest of the links between full sets in each cluster (node, key,
     n_shingles), where a node is the id of a document that has the set."""
     blocks = clusters.groupBy("key").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text", F.xxhash64("text").alias("__tie"))
-    placed = texts.join(clusters.join(blocks, "key").select("node", "key", "blocks"), "node").drop("__tie")
+    members = clusters.join(blocks, "key").select("node", "key", "blocks")
+    if clusters.count() <= BROADCAST_MEMBERS:
+        members = F.broadcast(members)  # texts outside the clusters are then not shuffled
+    placed = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
 
     def edges_of(group: pa.Table) -> list[tuple[int, int]]:
         sets = [s for t in text_slices(group.column("text").combine_chunks()) for s in shingle_sets(find_words(t), size)]
