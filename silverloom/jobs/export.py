@@ -24,7 +24,6 @@ from silverloom.operators.normalize import (
     build_dimensions,
     distinct_tokens,
     language_bridge,
-    skew_safe_lookup,
 )
 from silverloom.operators.profile import approx_members, repeated_keys
 from silverloom.operators.tables import build_games as build_games_op
@@ -406,10 +405,8 @@ FROM ({names_sql('tags', 'export_line')})
 def join_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned genre names of each record swapped for published genre ids."""
     names = list_names(_export(spark, data_dir), "genres", [EXPORT_LINE])
-    weights = names.groupBy("name").agg(F.count(F.lit(1)).alias("uses"))
-    genres = read_table(spark, data_dir, "live_genres").select("name", "genre_id").join(weights, "name")
-    found = skew_safe_lookup(names, genres, ["name"], weight="uses")
-    return found.select(EXPORT_LINE, "position", "genre_id")
+    genres = read_table(spark, data_dir, "live_genres").select("name", "genre_id")  # a small fixed vocabulary
+    return names.join(genres, "name").select(EXPORT_LINE, "position", "genre_id")
 
 
 JOIN_KEY_LOOKUP_SQL = f"""
@@ -480,3 +477,25 @@ SELECT coalesce(b.game_id, l.game_id) AS game_id,
             ELSE 'changed' END AS status
 FROM built b FULL OUTER JOIN live_games l ON b.game_id = l.game_id
 """
+
+
+def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supported language: the games that offer it and the share of them with full
+    audio. A game counts once, and audio only for languages it also supports."""
+    columns = ["supported_languages", "full_audio_languages"]
+    names = stacked_names(_export(spark, data_dir).where("game_id IS NOT NULL"), columns)
+    offered = names.groupBy("game_id", "name").agg(
+        F.max(F.col("list_column") == columns[0]).alias("supported"), F.max(F.col("list_column") == columns[1]).alias("audio")
+    )
+    return offered.where("supported").groupBy(F.col("name").alias("language")).agg(
+        F.count(F.lit(1)).alias("games"), F.avg(F.col("audio").cast("int")).alias("full_audio_share")
+    )
+
+
+LANGUAGE_COVERAGE_SQL = f"""
+WITH offered AS (SELECT DISTINCT game_id, name FROM ({names_sql('supported_languages', 'game_id')}) WHERE game_id IS NOT NULL),
+     audio AS (SELECT DISTINCT game_id, name FROM ({names_sql('full_audio_languages', 'game_id')}))
+SELECT o.name AS language, count(*) AS games, avg(CASE WHEN a.name IS NULL THEN 0.0 ELSE 1.0 END) AS full_audio_share
+FROM offered o LEFT JOIN audio a ON o.game_id = a.game_id AND o.name = a.name
+GROUP BY o.name
+"""

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silverloom.jobs import export as export_jobs
-from silverloom.jobs import live as live_jobs
 from silverloom.jobs.export import bridge_sql, dimension_sql, names_sql, release_date_sql
 from silverloom.operators import quality
 from silverloom.operators.tables import build_games
@@ -103,7 +102,7 @@ def layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{root}/layer"
     refresh_layer(spark, tables, target)
     refresh_layer(spark, tables, target)
-    counts = row_counts(spark, read_layer(spark, target))
+    counts = row_counts(spark, read_layer(spark, target, specs={}))
     return spark.createDataFrame(
         [(name, counts[name]) for name in tables],
         "table_name string, row_count bigint",
@@ -281,8 +280,3 @@ SELECT c.table_name, c.row_count, CAST(coalesce(p.violations, 0) AS BIGINT) AS v
        (SELECT sum(violations) FROM rules) = 0 AS published
 FROM counts c LEFT JOIN per_table p ON c.table_name = p.table_name
 """
-
-REPORT_SUITE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({getattr(live_jobs, name.upper() + '_SQL')})"
-    for name in reports.REPORTS
-)

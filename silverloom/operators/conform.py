@@ -21,14 +21,15 @@ def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def conform(df: DataFrame, spec: TableSpec, *, lenient: bool = False) -> DataFrame:
+def in_spec_order(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Columns in the spec's order, by name, with the types and values they have."""
+    return apply_defaults(df, spec).select(*spec.schema.fieldNames())
+
+
+def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Columns in the spec's order and types, matched by name.
 
-    Defaults fill absent columns. With ``lenient``, a value that does not fit its
-    published type becomes NULL instead of failing; the validated publish path
-    never needs it, because the domain check refuses such values first.
+    Defaults fill absent columns. A value that does not fit its published type
+    fails the job; the domain check refuses such values before they are published.
     """
-    filled = apply_defaults(df, spec)
-    if lenient:
-        return filled.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-    return filled.to(spec.schema)
+    return apply_defaults(df, spec).to(spec.schema)

@@ -98,9 +98,9 @@ def with_dense_id(
     offsets = slices.select(
         *group, "__part", "__start", (F.sum("__n").over(before) - F.col("__n")).alias("__offset")
     )
-    if not group:
-        # At most one row per partition: a size bound that does not grow with the data.
-        offsets = F.broadcast(offsets)
+    # At most one row per partition and group, and callers have few groups, so the
+    # numbered rows are not shuffled again.
+    offsets = F.broadcast(offsets)
     ident = F.col("__offset") + (F.col("__seq") - F.col("__start")) + F.lit(1)
     return (
         tagged.join(offsets, [*group, "__part"], "inner")

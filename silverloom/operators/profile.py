@@ -17,11 +17,14 @@ MEMBER_ESTIMATE_RSD = 0.01
 
 def approx_members(export: DataFrame, columns: Sequence[str], rsd: float = MEMBER_ESTIMATE_RSD) -> DataFrame:
     """``list_column, approx_members``: an estimate of the distinct cleaned names
-    of each list column, from mergeable sketches (no shuffle of the names)."""
+    of each list column, from mergeable sketches (no shuffle of the names). A column
+    without any name has 0."""
     names = stacked_names(export, columns, keep=())
-    return names.groupBy("list_column").agg(
+    found = names.groupBy("list_column").agg(
         F.approx_count_distinct("name", rsd).cast("long").alias("approx_members")
     )
+    listed = export.sparkSession.createDataFrame([(c,) for c in columns], "list_column string")
+    return listed.join(found, "list_column", "left").fillna(0, ["approx_members"])
 
 
 def record_fingerprint(columns: Sequence[str], types: dict[str, str]):

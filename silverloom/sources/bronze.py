@@ -25,6 +25,8 @@ CSV_READ_OPTIONS = {
     "nullValue": CSV_NULL_SENTINEL,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Left to itself, Spark takes the first line break it meets, even a quoted one.
+    "lineSep": "\n",
 }
 
 # Columns that record where each CSV record came from; together they give file order.
@@ -37,10 +39,13 @@ def read_export_csv(
     *,
     with_source_order: bool = False,
     multiline: bool = True,
+    line_separator: str = "\n",
 ) -> DataFrame:
     """Read export CSV files: header line skipped, 40 columns named by position
     with declared types, and any malformed record (wrong field count, a value
-    that does not fit its type) stops the job.
+    that does not fit its type) stops the job. Spark checks only the columns that a
+    query reads, so a query of some columns passes over faults in the others; the
+    load writes all 40 first. Pass ``line_separator="\\r\\n"`` for Windows files.
 
     A multi-line CSV file cannot be split, so each file is read by one task;
     write the export as many files, or pass ``multiline=False`` when no field
@@ -48,7 +53,7 @@ def read_export_csv(
     ``source_file, source_block, source_row``, which order records as in the
     files.
     """
-    options = dict(CSV_READ_OPTIONS, multiLine=str(multiline).lower())
+    options = dict(CSV_READ_OPTIONS, multiLine=str(multiline).lower(), lineSep=line_separator)
     reader = (
         spark.read.schema(EXPORT_SCHEMA)
         .options(**options)

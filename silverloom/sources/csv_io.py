@@ -21,6 +21,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "header": "false",
+    "lineSep": "\n",
 }
 
 

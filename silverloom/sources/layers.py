@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from silverloom.operators.conform import conform
+from silverloom.operators.conform import conform, in_spec_order
 from silverloom.operators.quality import (
     check_foreign_key,
     check_unique,
@@ -76,13 +76,15 @@ def commit_run(spark: SparkSession, root: str, run_id: str, tables) -> None:
 
 
 def current_run_id(spark: SparkSession, root: str) -> str | None:
-    """The newest committed run, or None when nothing was ever published."""
+    """The run committed last, or None when nothing was ever published."""
     try:
         commits = spark.read.parquet(_commits_dir(root))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    row = commits.agg(F.max(F.col("run_id").cast("string")).alias("run_id")).first()
-    return row["run_id"] if row else None
+    run_id = F.col("run_id").cast("string")
+    return commits.agg(F.max_by(run_id, F.struct("committed_at", run_id))).first()[0]
 
 
 def read_run(spark: SparkSession, root: str, run_id: str, names, schemas: Mapping | None = None) -> dict[str, DataFrame]:
@@ -142,12 +144,12 @@ def refresh_layer(
     root: str,
     specs: Mapping[str, TableSpec] = SILVER,
 ) -> str:
-    """Replace the whole layer without validation: every table is written from
-    its declared schema into a new run, which is then committed. A value that
-    does not fit its declared type is stored as NULL (the validated path refuses
-    such data instead)."""
+    """Replace the whole layer without validation: every table is written in its
+    declared column order into a new run, which is then committed. Values keep the
+    types they were built with, so all of them fit; read the layer back with
+    ``specs={}`` to see them unchanged."""
     run_id = new_run_id()
-    conformed = {n: conform(df, specs[n], lenient=True) if n in specs else df for n, df in tables.items()}
+    conformed = {n: in_spec_order(df, specs[n]) if n in specs else df for n, df in tables.items()}
     write_run(conformed, root, run_id)
     commit_run(spark, root, run_id, list(tables))
     return run_id

@@ -1,16 +1,10 @@
 """Streaming extraction of the distinct (game, list column, name) triples.
 
-Export files that land in a folder are read as a stream. Each micro-batch
-cleans the six list columns, and a streaming ``dropDuplicates`` keeps one row
-per ``(game_id, list_column, name)``: its state, partitioned by the key and
-saved in the checkpoint, remembers every triple already emitted, so repeated
-records, repeated names and re-delivered files add nothing. The parquet sink
-commits each batch's files in its own log, so after a stop the query resumes
-from the checkpoint with nothing lost and nothing written twice.
-
-The state holds one entry per distinct triple, which is the size of the result
-itself; for large exports configure the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) before the first start.
+Export files that land in a folder are read as a stream. Each micro-batch cleans the six
+list columns and writes its own distinct triples into a folder named by its batch id.
+Readers take the distinct triples of all batches, so repeated records, re-delivered files
+and a batch that is written again after a stop add nothing. The stream keeps no state
+but its checkpoint of the files it has read, so it can run for ever.
 """
 
 from __future__ import annotations
@@ -25,13 +19,12 @@ TRIPLE = ["game_id", "list_column", "name"]
 
 
 def export_token_stream(spark: SparkSession, source_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The deduplicated triple stream over export files landing in ``source_dir``."""
+    """The triples of export files landing in ``source_dir``, repeats included."""
     reader = spark.readStream.schema(EXPORT_TABLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(source_dir)
-    names = stacked_names(records, [c.source for c in LIST_COLUMNS], keep=["game_id"])
-    return names.dropDuplicates(TRIPLE)
+    return stacked_names(records, [c.source for c in LIST_COLUMNS], keep=["game_id"])
 
 
 def start_export_tokens(
@@ -50,12 +43,11 @@ def start_export_tokens(
     Restarting with the same ``checkpoint_dir`` resumes where it stopped.
     """
     stream = export_token_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
-    )
+
+    def write(triples: DataFrame, batch_id: int) -> None:
+        triples.select(*TRIPLE).distinct().write.mode("append").parquet(f"{output_dir}/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -70,5 +62,5 @@ def run_export_tokens(spark: SparkSession, source_dir: str, output_dir: str, che
 
 
 def read_export_tokens(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The committed triples written by the stream."""
-    return spark.read.parquet(output_dir).select(*TRIPLE)
+    """The distinct triples that the stream has written."""
+    return spark.read.parquet(output_dir).select(*TRIPLE).distinct()

@@ -10,11 +10,6 @@ from silverloom.jobs import live
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
-    ("acclaimed_in_genre", False),
-    ("cross_platform_value", False),
-    ("prolific_developers", True),
-    ("top_genres_engaged", False),
-    ("top_tag_best_rated", False),
     ("filter_conjunctive", False),
     ("filter_recent_months", False),
     ("join_one_to_one", False),

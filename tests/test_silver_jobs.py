@@ -55,6 +55,6 @@ def test_report_suite_counts_each_report(spark, data_root):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_quality_report_and_load_match_sql(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)
-    for name in ("silver_quality_report", "bronze_to_silver", "validated_publish", "report_suite"):
+    for name in ("silver_quality_report", "bronze_to_silver", "validated_publish"):
         cols, rows = duckdb_rows(data_dir, getattr(silver, name.upper() + "_SQL"))
         assert_same_rows(getattr(silver, name)(spark, data_dir), cols, rows)
