@@ -119,7 +119,11 @@ def count_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.count_global(_layer(spark, data_dir))
 
 
-COUNT_GLOBAL_SQL = f"SELECT COUNT(*) AS total_jogos FROM ({_ENGAGED_SQL}) e"
+COUNT_GLOBAL_SQL = f"""
+WITH played AS (SELECT game_id FROM live_metrics WHERE median_playtime_forever > 240)
+SELECT count(*) AS total_jogos FROM live_games
+WHERE price > 0 AND release_date >= {RECENT.format(months=3)} AND game_id IN (SELECT game_id FROM played)
+"""
 
 
 def count_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
