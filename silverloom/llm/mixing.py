@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverloom.llm.components import stored
+
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MOST_EPOCHS = 3
 #: Rows that one range of keys holds on average.
@@ -64,6 +66,7 @@ def mix(rows: DataFrame, size: str = "size", quality: str = "quality", tie: str
     """``rows`` has a ``source``, a size, a positive weight, and a 64-bit ``tie`` that
     tells documents apart. Adds ``source_size``, ``target`` and ``copies``: how often
     the mix takes the document."""
+    rows = stored(rows, "sizes")  # texts are measured once, not for every total
     drawn = (F.pmod(F.xxhash64(tie, F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = rows.withColumn("__key", -F.log(drawn) / F.col(quality))
     totals = rows.groupBy("source").agg(F.sum(size).alias("source_size"), F.count(F.lit(1)).alias("__rows"))
