@@ -17,6 +17,7 @@ NAMES = [
     "build_screenshots", "build_movies", "build_dimension", "build_bridge",
     "bridge_membership_flag", "join_left_composite", "apply_defaults", "key_by_row_order",
     "key_by_list_position", "join_key_lookup", "dedupe_by_key", "repeated_game_ids",
+    "language_coverage",
 ]
 
 
