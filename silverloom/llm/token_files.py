@@ -16,7 +16,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverloom.llm.components import stored
+from silverloom.llm.words import EXACT, TextSlice, find_words, text_slices
 from silverloom.sources.storage import scratch_dir
 
 BLOCK_IDS = 1 << 16
-#: Words whose ids a task remembers, at most.
-REMEMBERED = 400_000
+#: Words whose ids a Python process remembers (about 200 bytes each), until it starts anew.
+REMEMBERED = 800_000
+#: Bytes of text whose words are looked up together.
+SLICE_BYTES = 4 << 20
 
 
 def id_bits(vocabulary: int) -> int:
@@ -139,27 +142,41 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str | None], end: int) -> Iterator[np.ndarray]:
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
+        for text in text_slices(texts, SLICE_BYTES):
+            words = find_words(text, EXACT)
+            _, first, places = np.unique(words.hashes, return_index=True, return_inverse=True)
+            ids = self._ids_of(text, words.starts[first], words.ends[first])
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            begins = np.cumsum(sizes) - sizes
+            counts = sizes[places]
+            ends = np.concatenate(([0], np.cumsum(counts)))
+            joined = np.frombuffer(b"".join(ids), np.uint32)
+            out = joined[np.repeat(begins[places] - ends[:-1], counts) + np.arange(ends[-1])]
+            bounds = ends[words.bounds]
+            for a, b in zip(bounds, bounds[1:], strict=False):
+                yield np.append(out[a:b], np.uint32(end))
+
+    def _ids_of(self, text: TextSlice, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The ids of each word as bytes of 32-bit numbers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        words = [_split(t or "") for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
+        data, known = text.data.tobytes(), self.known
+        words = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        new = [w for w in words if w not in known]
         for first in range(0, len(new), 10_000):
             some = new[first : first + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (e.ids for e in encoded), strict=True))
-        known = self.known
-        for ws in words:
-            yield np.fromiter(chain(chain.from_iterable([known[w] for w in ws]), (end,)), np.uint32)
-
-
-_SPACES = str.maketrans("\t\n\x0b\x0c\r", "     ")
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            known.update(zip(some, (np.array(e.ids, np.uint32).tobytes() for e in encoded), strict=True))
+        return [known[w] for w in words]
 
 
-def _split(text: str) -> list[str]:
-    return [w for w in text.translate(_SPACES).split(" ") if w]
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> Encoder:
+    """The encoder of this Python process; later tasks find the words of earlier ones."""
+    return Encoder(tokenizer)
 
 
 def write_ids(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
@@ -174,19 +191,17 @@ def write_ids(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     open_folder(folder)[0].create_dir(open_folder(folder)[1], recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = Encoder(shared.value), None
+        encoder, writer = encoder_of(shared.value), None
         files, path = open_folder(folder)
         name = f"{path}/{uuid.uuid4().hex}.ids"
         place, out = 0, None
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                if writer is None:
-                    place = part.column(0)[0].as_py()
-                    out = files.open_output_stream(name)
-                    writer = Writer(out, bits)
-                for doc_id, ids in zip(part.column(1).to_pylist(), encoder.encode(part.column(2).to_pylist(), end), strict=True):
-                    writer.add(doc_id, ids)
+            if writer is None and batch.num_rows:
+                place = batch.column(0)[0].as_py()
+                out = files.open_output_stream(name)
+                writer = Writer(out, bits)
+            for doc_id, ids in zip(batch.column(1).to_pylist(), encoder.encode(batch.column(2), end), strict=True):
+                writer.add(doc_id, ids)
         if writer is not None:
             writer.close()
             out.close()

@@ -48,6 +48,8 @@ def _all_but(*separators: int) -> np.ndarray:
 
 #: Everything but ASCII white space.
 SPACED = Alphabet(_all_but(0x20, *range(0x09, 0x0E)))
+#: The same, with case kept.
+EXACT = Alphabet(SPACED.is_word, fold_case=False)
 #: ASCII letters and digits, and every non-ASCII character.
 ALPHANUMERIC = Alphabet(_all_but(*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)))
 
