@@ -29,7 +29,7 @@ from silverloom.operators.profile import approx_members, repeated_keys
 from silverloom.operators.tables import build_games as build_games_op
 from silverloom.operators.tables import build_media, build_metrics as build_metrics_op, rank_value
 from silverloom.operators.tokens import list_names, list_pieces, stacked_names
-from silverloom.plans import changes
+from silverloom.plans import changes, faults
 from silverloom.schema import (
     BRIDGES,
     EXPORT_COLUMNS,
@@ -427,6 +427,11 @@ DEDUPE_BY_KEY_SQL = f"SELECT DISTINCT game_id, name AS developer FROM ({names_sq
 # --- profiles ---------------------------------------------------------------------------
 
 
+def record_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that blocks a load, with each rule it breaks."""
+    return faults.record_faults(_export(spark, data_dir))
+
+
 def repeated_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game ids held by more than one record, with how many distinct versions."""
     return repeated_keys(_export(spark, data_dir), "game_id", EXPORT_LINE, list(EXPORT_COLUMNS))

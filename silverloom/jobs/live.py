@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from silverloom.plans import changes, reports
+from silverloom.plans import changes, gold, reports
 from silverloom.sources.catalog import read_live_layer
+from silverloom.sources.storage import scratch_dir
 
 RECENT = "CAST(current_date - INTERVAL {months} MONTH AS DATE)"
 
@@ -31,6 +32,11 @@ def _layer(spark: SparkSession, data_dir: str) -> _Layer:
     return _Layer(spark, data_dir)
 
 
+def gold_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per published game, written as a table of its own and read back."""
+    return gold.publish_gold(spark, _layer(spark, data_dir), scratch_dir(spark, "gold_games"))
+
+
 def acclaimed_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.acclaimed_in_genre(_layer(spark, data_dir))
 

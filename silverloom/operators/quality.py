@@ -91,6 +91,17 @@ def column_rule_counts(
     return counts.selectExpr(f"inline(array({rows}))")
 
 
+def row_faults(rows: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of each row with every not-null and domain rule it breaks;
+    rules on columns that ``rows`` lacks are left out."""
+    checks = [check for check in _column_rules(spec, (NOT_NULL, DOMAIN)) if check[1] in rows.columns]
+    broken = ", ".join(
+        f"CASE WHEN {cond} THEN struct({_s(spec.name)} AS table_name, {_s(rule)} AS rule, {_s(col)} AS columns) END"
+        for rule, col, cond in checks
+    )
+    return rows.selectExpr(*map(_q, keep), f"inline(array_compact(array({broken})))")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     """Union by name as a balanced tree."""
     level = [f for f in frames if f is not None]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverloom.functions.dates import parse_date_multi
@@ -71,6 +71,11 @@ def _tag_piece(kind: str):
     return lambda piece, i: F.struct(F.lit(kind).alias("kind"), i.alias("position"), piece.alias("url"))
 
 
+def metric_values() -> list[Column]:
+    """The columns of a metrics row, but for its id, from an export record."""
+    return [rank_value().alias("score_rank") if c == "score_rank" else F.col(c) for c in METRICS_BUILD_COLUMNS]
+
+
 def build_numbered_tables(
     export: DataFrame,
     media: Sequence[tuple[str, str]] = (("screenshots", "screenshot_id"), ("movies", "movie_id")),
@@ -85,8 +90,7 @@ def build_numbered_tables(
     ``build_metrics`` and ``build_media`` for each column, with one shuffle and
     one staging write instead of one per table.
     """
-    metric_cols = [rank_value().alias("score_rank") if c == "score_rank" else F.col(c) for c in METRICS_BUILD_COLUMNS]
-    records = export.select(*row_order, *metric_cols, *[column for column, _ in media])
+    records = export.select(*row_order, *metric_values(), *[column for column, _ in media])
 
     def tagged_rows(partitioned: DataFrame) -> DataFrame:
         parts = [F.array(F.struct(F.lit("metrics").alias("kind"), F.lit(-1).alias("position"), F.lit(None).cast("string").alias("url")))]
