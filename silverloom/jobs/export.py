@@ -22,7 +22,6 @@ from silverloom.operators.keys import with_dense_id
 from silverloom.operators.normalize import (
     build_bridges,
     build_dimensions,
-    distinct_tokens,
     language_bridge,
 )
 from silverloom.operators.profile import approx_members, repeated_keys
@@ -30,6 +29,7 @@ from silverloom.operators.tables import build_games as build_games_op
 from silverloom.operators.tables import build_media, build_metrics as build_metrics_op, rank_value
 from silverloom.operators.tokens import list_names, list_pieces, stacked_names
 from silverloom.plans import changes, faults
+from silverloom.plans.silver import TOKENS_SCHEMA, write_tokens
 from silverloom.schema import (
     BRIDGES,
     EXPORT_COLUMNS,
@@ -40,7 +40,7 @@ from silverloom.schema import (
     METRICS_BUILD_COLUMNS,
 )
 from silverloom.sources.bronze import read_export_table
-from silverloom.sources.storage import read_table
+from silverloom.sources.storage import read_table, scratch_dir
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,13 +294,17 @@ def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_MOVIES_SQL = _sql_media("movies", "movie_id")
 
 
-def _column_tokens(export: DataFrame, column: str) -> DataFrame:
-    return distinct_tokens(stacked_names(export, [column]))
+def _column_tokens(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct names of the list columns. They are stored, so that the export is
+    cleaned once however often they are used."""
+    path = f"{scratch_dir(spark, 'tokens')}/tokens"
+    write_tokens(_export(spark, data_dir), path, columns)
+    return spark.read.schema(TOKENS_SCHEMA).parquet(path)
 
 
 def build_dimension(spark: SparkSession, data_dir: str, column: str = "developers") -> DataFrame:
     """Distinct cleaned names of ``column`` numbered 1..N in byte order."""
-    dims = build_dimensions(_column_tokens(_export(spark, data_dir), column))
+    dims = build_dimensions(_column_tokens(spark, data_dir, column))
     return dims.select("member_id", "name")
 
 
@@ -309,7 +313,7 @@ BUILD_DIMENSION_SQL = dimension_sql("developers")
 
 def build_bridge(spark: SparkSession, data_dir: str, column: str = "developers") -> DataFrame:
     """Distinct (game_id, member_id) pairs of ``column``."""
-    tokens = _column_tokens(_export(spark, data_dir), column)
+    tokens = _column_tokens(spark, data_dir, column)
     return build_bridges(tokens, build_dimensions(tokens)).select("game_id", "member_id")
 
 
@@ -317,7 +321,7 @@ BUILD_BRIDGE_SQL = bridge_sql("developers")
 
 
 def _language_tokens(spark, data_dir):
-    tokens = distinct_tokens(stacked_names(_export(spark, data_dir), ["supported_languages", FULL_AUDIO_COLUMN]))
+    tokens = _column_tokens(spark, data_dir, "supported_languages", FULL_AUDIO_COLUMN)
     supported = tokens.where(F.col("list_column") == "supported_languages")
     audio = tokens.where(F.col("list_column") == FULL_AUDIO_COLUMN)
     return supported, audio, build_dimensions(supported)
@@ -357,7 +361,7 @@ JOIN_LEFT_COMPOSITE_SQL = _sql_audio_join("CASE WHEN a.member_id IS NOT NULL THE
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language bridge without its flag, conformed to the published bridge:
     the absent flag column takes its default, false."""
-    tokens = _column_tokens(_export(spark, data_dir), "supported_languages")
+    tokens = _column_tokens(spark, data_dir, "supported_languages")
     bridge = build_bridges(tokens, build_dimensions(tokens)).select(
         "game_id", F.col("member_id").alias("language_id")
     )

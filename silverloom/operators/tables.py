@@ -99,7 +99,10 @@ def build_numbered_tables(
                 F.transform(F.coalesce(clean_list_column(column), F.array().cast("array<string>")), _tag_piece(column))
             )
         rows = partitioned.select(*row_order, *METRICS_BUILD_COLUMNS, F.inline(F.concat(*parts)))
-        return rows.where((F.col("kind") == F.lit("metrics")) | is_non_blank("url"))
+        is_metrics = F.col("kind") == F.lit("metrics")
+        # URL rows need the game alone; their metrics columns are left empty.
+        own = [c if c == "game_id" else F.when(is_metrics, F.col(c)).alias(c) for c in METRICS_BUILD_COLUMNS]
+        return rows.where(is_metrics | is_non_blank("url")).select(*row_order, *own, "kind", "position", "url")
 
     numbered = with_dense_id(
         records,
