@@ -35,9 +35,12 @@ HELD_WORDS = 200_000
 #: Steps of truncated backpropagation, and documents that are read side by side.
 WINDOW = 24
 LANES = 512
+#: Words that training reads in one go. Longer documents are cut, so that no single one
+#: fills whole updates; scores never cut a document.
+PIECE = 8 * WINDOW
 ROUNDS = 2
 #: One in so many training documents, by the hash of its text, trains the network.
-NETWORK_SHARE = 8
+NETWORK_SHARE = 3
 #: Squared gradient that every parameter starts with, which tames the first steps.
 FIRST_SQUARE = 0.001
 END = np.uint64(0x1F83D9ABFB41BD6B)
@@ -252,7 +255,7 @@ def lay_out(bounds: np.ndarray) -> Lanes:
     return Lanes(places, fresh)
 
 
-def follow(p: Parameters, targets: np.ndarray, bounds: np.ndarray, learn: Parameters | None = None, rate: float = 0.1) -> np.ndarray:
+def follow(p: Parameters, targets: np.ndarray, bounds: np.ndarray, learn: Parameters | None = None, rate: float = 0.2) -> np.ndarray:
     """Natural log probability of every target, window by window with the state carried
     on; with ``learn`` (sums of squared gradients), ``p`` is trained on the way."""
     lanes = lay_out(bounds)
@@ -282,6 +285,13 @@ def follow(p: Parameters, targets: np.ndarray, bounds: np.ndarray, learn: Parame
     return scores
 
 
+def pieces(bounds: np.ndarray) -> np.ndarray:
+    """Bounds of the documents' pieces, none of which is longer than PIECE."""
+    count = -(-np.diff(bounds) // PIECE)
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.append(np.repeat(bounds[:-1], count) + PIECE * place, bounds[-1])
+
+
 def _targets(found: Tokens, ranks: np.ndarray) -> np.ndarray:
     return np.where(ranks < HEAD, ranks, HEAD + found.tails)
 
@@ -302,7 +312,7 @@ def train(docs: DataFrame, known: Vocabulary) -> Parameters:
             for batch in batches:
                 for text in text_slices(batch.column(0), 4 << 20):
                     found = tokens(text)
-                    follow(p, _targets(found, shared_words.value.find(found.words)[0]), found.bounds, squares)
+                    follow(p, _targets(found, shared_words.value.find(found.words)[0]), pieces(found.bounds), squares)
                     read += len(found.words)
             if read:
                 flat = np.concatenate([x.ravel() for x in p.values()]) * np.float32(read)

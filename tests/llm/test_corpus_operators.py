@@ -168,6 +168,26 @@ def test_base_scores_follow_the_counts(spark):
     assert rows[2].n_tokens == 1 and rows[0].train_tokens == total
 
 
+def test_model_beats_the_counts_beside_a_very_long_text(spark):
+    """Texts follow a fixed order of words, but for one that repeats a few words."""
+    draw, order = random.Random(5), prose(6, 40)
+    texts = ["odd words again " * 8000]
+    for _ in range(600):
+        first = draw.randrange(40)
+        texts.append(" ".join(order[(first + k) % 40] for k in range(draw.randint(5, 60))))
+    docs = documents(spark, texts)
+    held_out = language_model.score(docs, docs.doc_id % 5 != 1, ["doc_id"]).where("doc_id % 5 = 1")
+    score, base = held_out.selectExpr("sum(score)", "sum(base_score)").first()
+    assert score > base
+
+
+def test_pieces_cover_every_document():
+    size = language_model.PIECE
+    found = language_model.pieces(np.array([0, 1, size + 1, 3 * size + 2]))
+    assert found.tolist() == [0, 1, size + 1, 2 * size + 1, 3 * size + 1, 3 * size + 2]
+    assert language_model.pieces(np.array([0])).tolist() == [0]
+
+
 def test_quality_figures(spark):
     texts = ["Home | About | Shop | News\nA plain line of some ten words that says a thing.\nA plain line of some ten words that says a thing.", *ODD]
     rows = {r.doc_id: r for r in quality.judge(documents(spark, texts), ["doc_id"]).collect()}
