@@ -40,7 +40,7 @@ LANES = 512
 PIECE = 8 * WINDOW
 ROUNDS = 2
 #: One in so many training documents, by the hash of its text, trains the network.
-NETWORK_SHARE = 3
+NETWORK_SHARE = 5
 #: Squared gradient that every parameter starts with, which tames the first steps.
 FIRST_SQUARE = 0.001
 END = np.uint64(0x1F83D9ABFB41BD6B)
