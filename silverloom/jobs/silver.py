@@ -15,7 +15,7 @@ from silverloom.jobs import export as export_jobs
 from silverloom.jobs.export import bridge_sql, dimension_sql, names_sql, release_date_sql
 from silverloom.operators import quality
 from silverloom.operators.tables import build_games
-from silverloom.plans import reports
+from silverloom.plans import merge, quarantine, reports
 from silverloom.plans.silver import build_normalized, build_silver
 from silverloom.schema import GAMES, INT16, INT32, LIST_COLUMNS, LIVE_TABLES, SILVER
 from silverloom.sources.bronze import read_export_table
@@ -56,6 +56,24 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sound records of the export as the 16 silver tables, and the others
+    with their reasons as the table ``quarantine``; one row per table."""
+    root = scratch_dir(spark, "quarantine_load")
+    return quarantine.load_sound_records(spark, read_export_table(spark, data_dir), f"{root}/work", f"{root}/layer")
+
+
+def merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the live layer brought up to date with the export's sound records, and
+    count the games of every genre, developer and tag. Only the new records are checked:
+    faults that the live layer already has don't block the merge."""
+    root = scratch_dir(spark, "merge_export")
+    records, _ = quarantine.split_export(spark, read_export_table(spark, data_dir), f"{root}/work")
+    merged = merge.merge_export(records, read_live_layer(spark, data_dir))
+    run_id = refresh_layer(spark, merged, f"{root}/layer")
+    return merge.member_counts(read_layer(spark, f"{root}/layer", specs={}, run_id=run_id))
+
+
 def normalize_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six dimensions and six bridges, and list every member with the
     number of distinct games linked to it (its bridge's row count, known from

@@ -36,16 +36,16 @@ def repeated_games(export: DataFrame) -> DataFrame:
     return rows.select(EXPORT_LINE, "game_id", F.inline(F.array(*[_rule(t, UNIQUE, "game_id") for t in ("games", "metrics")])))
 
 
+def own_faults(export: DataFrame) -> DataFrame:
+    """One row per export record and rule that its own values break."""
+    keep = [EXPORT_LINE, "game_id"]
+    found = row_faults(build_games(export, keep=[EXPORT_LINE]), SILVER["games"], keep)
+    metrics = row_faults(export.select(EXPORT_LINE, *metric_values()), SILVER["metrics"], keep)
+    return found.unionByName(metrics).unionByName(long_names(export)).select(*FAULT_COLUMNS)
+
+
 def record_faults(export: DataFrame) -> DataFrame:
     """One row per export record and rule that it breaks: missing and unparseable
     required values, values out of range, overlong names, repeated game ids. The rules
     are those of the published tables, so a record without a row blocks no load."""
-    keep = [EXPORT_LINE, "game_id"]
-    found = row_faults(build_games(export, keep=[EXPORT_LINE]), SILVER["games"], keep)
-    for more in (
-        row_faults(export.select(EXPORT_LINE, *metric_values()), SILVER["metrics"], keep),
-        long_names(export),
-        repeated_games(export),
-    ):
-        found = found.unionByName(more)
-    return found.select(*FAULT_COLUMNS)
+    return own_faults(export).unionByName(repeated_games(export)).select(*FAULT_COLUMNS)
