@@ -39,8 +39,6 @@ LANES = 512
 #: fills whole updates; scores never cut a document.
 PIECE = 8 * WINDOW
 ROUNDS = 2
-#: One in so many training documents, by the hash of its text, trains the network.
-NETWORK_SHARE = 5
 #: Squared gradient that every parameter starts with, which tames the first steps.
 FIRST_SQUARE = 0.001
 END = np.uint64(0x1F83D9ABFB41BD6B)
@@ -146,61 +144,70 @@ def new_parameters(known: Vocabulary, seed: int = 3) -> Parameters:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
+    """Over the first axis."""
     np.exp(np.clip(x, -60, 60, out=x), out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    x /= x.sum(axis=0)
     return x
 
 
 def run_window(p: Parameters, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
     """States before each of the window's outputs. ``inputs`` holds the previous word of
-    each step and lane; ``fresh`` marks a document's first step, which starts from zero."""
-    states, trace = [], []
-    for x, new in zip(p["input"][inputs], fresh, strict=True):
-        old = state * ~new[:, None]
-        x = x * ~new[:, None]
-        gates = _sigmoid(x[:, : 2 * HIDDEN] + old @ p["gates"])
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+    each step and lane; ``fresh`` marks a document's first step, which starts from zero.
+    States are units by lanes, so that every operation runs along the lanes."""
+    states, trace = np.empty((len(inputs), *state.shape), np.float32), []
+    gate_weights, state_weights = p["gates"].T.copy(), p["state"].T.copy()
+    carried = (~fresh).astype(np.float32)
+    for t, kept in enumerate(carried):
+        old = state * kept
+        x = p["input"][inputs[t]].T * kept
+        gates = _sigmoid(x[: 2 * HIDDEN] + gate_weights @ old)
+        update, reset = gates[:HIDDEN], gates[HIDDEN:]
         held = reset * old
-        fresh_state = np.tanh(x[:, 2 * HIDDEN :] + held @ p["state"])
-        state = old + update * (fresh_state - old)
-        states.append(state)
-        trace.append((old, gates, held, fresh_state, new))
-    return np.stack(states), trace
+        fresh_state = np.tanh(x[2 * HIDDEN :] + state_weights @ held)
+        state = states[t]
+        np.add(old, update * (fresh_state - old), out=state)
+        trace.append((old, gates, held, fresh_state, kept))
+    return states, trace
 
 
 def outputs(p: Parameters, states: np.ndarray, targets: np.ndarray, gradient: Parameters | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each target's class, and of the word in it for
     frequent words; with ``gradient``, its parts and the gradient of the states."""
     n = len(targets)
-    wide = np.concatenate((states, np.ones((n, 1), np.float32)), axis=1)
     classes = np.where(targets < HEAD, targets // CLASS_WORDS, targets - HEAD + HEAD_CLASSES)
+    # By class, so that the words of each one lie together.
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
+    classes, targets = classes[order], targets[order]
+    wide = np.ones((HIDDEN + 1, n), np.float32)
+    wide[:HIDDEN] = states.take(order, axis=0).T
     rows = np.arange(n)
-    chance = _softmax(wide @ p["class"])
-    score = np.log(chance[rows, classes] + 1e-30)
+    chance = _softmax(p["class"].T @ wide)
+    score = np.log(chance[classes, rows] + 1e-30)
     back = None
     if gradient is not None:
-        chance[rows, classes] -= 1
-        gradient["class"] = wide.T @ chance
+        chance[classes, rows] -= 1
+        gradient["class"] = wide @ chance.T
         gradient["word"] = np.zeros_like(p["word"])
-        back = chance @ p["class"].T
-    order = np.argsort(classes, kind="stable")
-    cuts = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
+        back = p["class"] @ chance
+    cuts = np.searchsorted(classes, np.arange(HEAD_CLASSES + 1))
     for c in range(HEAD_CLASSES):
-        own = order[cuts[c] : cuts[c + 1]]
-        if not len(own):
+        own = slice(cuts[c], cuts[c + 1])
+        if cuts[c] == cuts[c + 1]:
             continue
-        chance = _softmax(wide[own] @ p["word"][c])
-        places = (np.arange(len(own)), targets[own] % CLASS_WORDS)
+        chance = _softmax(p["word"][c].T @ wide[:, own])
+        places = (targets[own] % CLASS_WORDS, np.arange(cuts[c + 1] - cuts[c]))
         score[own] += np.log(chance[places] + 1e-30)
         if gradient is not None:
             chance[places] -= 1
-            gradient["word"][c] = wide[own].T @ chance
-            back[own] += chance @ p["word"][c].T
-    return score, None if back is None else back[:, :HIDDEN]
+            gradient["word"][c] = wide[:, own] @ chance.T
+            back[:, own] += p["word"][c] @ chance
+    given = np.empty_like(order)
+    given[order] = rows
+    return score[given], None if back is None else back[:HIDDEN].T.take(given, axis=0)
 
 
 def backward(p: Parameters, inputs: np.ndarray, trace: list, back: np.ndarray, gradient: Parameters) -> None:
@@ -209,18 +216,23 @@ def backward(p: Parameters, inputs: np.ndarray, trace: list, back: np.ndarray, g
     of_inputs = np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
     later = np.zeros_like(back[0])
     for t in range(len(trace) - 1, -1, -1):
-        old, gates, held, fresh_state, new = trace[t]
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+        old, gates, held, fresh_state, kept = trace[t]
+        update, reset = gates[:HIDDEN], gates[HIDDEN:]
         now = back[t] + later
-        of_state = now * update * (1 - fresh_state * fresh_state)
-        of_held = of_state @ p["state"].T
-        of_gates = np.concatenate((now * (fresh_state - old), of_held * old), axis=1) * gates * (1 - gates)
-        gradient["state"] += held.T @ of_state
-        gradient["gates"] += old.T @ of_gates
-        later = (now * (1 - update) + of_held * reset + of_gates @ p["gates"].T) * ~new[:, None]
-        of_inputs[t] = np.concatenate((of_gates, of_state), axis=1) * ~new[:, None]
+        of_all = np.empty((3 * HIDDEN, len(kept)), np.float32)
+        of_gates, of_state = of_all[: 2 * HIDDEN], of_all[2 * HIDDEN :]
+        np.multiply(now * update, 1 - fresh_state * fresh_state, out=of_state)
+        of_held = p["state"] @ of_state
+        np.multiply(now, fresh_state - old, out=of_gates[:HIDDEN])
+        np.multiply(of_held, old, out=of_gates[HIDDEN:])
+        of_gates *= gates * (1 - gates)
+        gradient["state"] += held @ of_state.T
+        gradient["gates"] += old @ of_gates.T
+        later = (now * (1 - update) + of_held * reset + p["gates"] @ of_gates) * kept
+        of_all *= kept
+        of_inputs[t] = of_all.T
     flat, rows = inputs.ravel(), of_inputs.reshape(-1, 3 * HIDDEN)
-    order = np.argsort(flat, kind="stable")
+    order = np.argsort(flat.astype(np.uint16), kind="stable")
     used, first = np.unique(flat[order], return_index=True)
     gradient["input"] = np.zeros_like(p["input"])
     gradient["input"][used] = np.add.reduceat(rows[order], first)
@@ -261,22 +273,22 @@ def follow(p: Parameters, targets: np.ndarray, bounds: np.ndarray, learn: Parame
     lanes = lay_out(bounds)
     scores = np.zeros(len(targets))
     previous = np.concatenate(([0], targets[:-1]))
-    state = np.zeros((lanes.places.shape[1], HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, lanes.places.shape[1]), np.float32)
     for first in range(0, len(lanes.places), WINDOW):
         places, fresh = lanes.places[first : first + WINDOW], lanes.fresh[first : first + WINDOW]
         live = places[0] >= 0  # lanes fill from the start, so an empty one stays empty
         if not live.all():
             lanes = Lanes(lanes.places[:, live], lanes.fresh[:, live])
-            places, fresh, state = places[:, live], fresh[:, live], state[live]
+            places, fresh, state = places[:, live], fresh[:, live], state[:, live]
         inputs = previous[places]
         states, trace = run_window(p, inputs, fresh, state)
         state = states[-1]
         used = places >= 0
         gradient: Parameters | None = None if learn is None else {}
-        scores[places[used]], back = outputs(p, states[used], targets[places[used]], gradient)
+        scores[places[used]], back = outputs(p, states.transpose(0, 2, 1)[used], targets[places[used]], gradient)
         if gradient is not None:
             whole = np.zeros_like(states)
-            whole[used] = back
+            whole.transpose(0, 2, 1)[used] = back
             backward(p, inputs, trace, whole, gradient)
             for name, g in gradient.items():
                 g /= used.sum() ** 0.5
@@ -297,11 +309,12 @@ def _targets(found: Tokens, ranks: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, known: Vocabulary) -> Parameters:
-    """Rounds of training on every task's documents, averaged by words read."""
+    """Rounds of training on every task's documents, averaged by words read. Each row
+    is read in one round, chosen by all its columns, so that copies of a text with
+    different ids are spread over the rounds."""
     spark = docs.sparkSession
     parameters = new_parameters(known)
     shared_words = spark.sparkContext.broadcast(known)
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(NETWORK_SHARE)) == 0)
     for k in range(ROUNDS):
         shared = spark.sparkContext.broadcast(parameters)
 
@@ -322,8 +335,8 @@ def train(docs: DataFrame, known: Vocabulary) -> Parameters:
                     names=["part", "read", "sums"],
                 )
 
-        half = chosen.where(F.pmod(F.xxhash64("text", F.lit("round")), F.lit(ROUNDS)) == k).select("text")
-        parts = half.mapInArrow(trained, "part int, read long, sums array<float>")
+        part = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(ROUNDS)) == k).select("text")
+        parts = part.mapInArrow(trained, "part int, read long, sums array<float>")
         summed = parts.select("part", "read", F.posexplode("sums").alias("at", "x")).groupBy("part", "at").agg(
             (F.sum("x") / F.sum("read")).alias("x")
         )
@@ -343,7 +356,7 @@ def score(docs: DataFrame, learn_from: Column, keep: list[str]) -> DataFrame:
     """Per row: the columns ``keep``, ``n_tokens``, ``n_known`` (tokens that training
     documents hold), ``train_tokens``, ``base_score`` (log10 probability by smoothed
     counts alone) and ``score`` (by the model). A null text is an end token only."""
-    training = docs.where(learn_from).select("text")
+    training = docs.where(learn_from).select(*sorted({*keep, "text"}))
     counts = stored(count_words(training), "word-counts")
     known = vocabulary(counts)
     parameters = train(training, known)

@@ -181,6 +181,14 @@ def test_model_beats_the_counts_beside_a_very_long_text(spark):
     assert score > base
 
 
+def test_every_training_text_reaches_the_network(spark):
+    for text in ("a b a", "b c d", "one two"):
+        docs = documents(spark, [text])
+        known = language_model.vocabulary(language_model.count_words(docs))
+        learnt, start = language_model.train(docs, known), language_model.new_parameters(known)
+        assert not np.array_equal(learnt["gates"], start["gates"])
+
+
 def test_pieces_cover_every_document():
     size = language_model.PIECE
     found = language_model.pieces(np.array([0, 1, size + 1, 3 * size + 2]))
