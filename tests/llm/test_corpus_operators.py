@@ -210,6 +210,27 @@ def test_license_notices(spark):
     assert rows[0] == [("MIT", 1, 0)] and rows[1] == [("CC-BY-NC-4.0", 0, 0)] and not any(rows[k] for k in range(2, len(texts)))
 
 
+def test_whole_wrapped_and_reworded_licenses():
+    """Notices made up for the test, and whole license texts."""
+    templates = licenses.all_templates()
+    matcher = licenses.Matcher(templates)
+
+    def names(text: str) -> list[str]:
+        return [x["license"] for x in licenses.licenses_in(text, matcher)]
+
+    for t in templates:
+        if not t.named:
+            assert names("Some words before.\n" + t.text) == [t.license]
+            assert names(" ".join(t.text.split())) == [t.license]
+    header = licenses.HEADERS["GPL-3.0"].replace("This program", "Our tool").split()
+    wrapped = "\n".join("# " + " ".join(header[k : k + 9]) for k in range(0, len(header), 9))
+    assert names("x = 1\n" + wrapped) == ["GPL-3.0"]
+    assert names("This code is dual-licensed under the Apache License, Version 2.0 or the MIT License, as you like.") == ["Apache-2.0", "MIT"]
+    assert names("You may share this text under the terms\nof the Mozilla Public\nLicense, version 2.0") == ["MPL-2.0"]
+    assert names("// SPDX-License-Identifier: (MIT OR GPL-2.0-only)\nint x;") == ["MIT", "GPL-2.0"]
+    assert names("Permission to enter needs a license and a warranty under the law.") == []
+
+
 def test_url_rules_and_templates(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     given = [None, "no scheme", "http://A.Example.NET/en/1?x", "http://example.net/de", "http://net", "http://planet/en/", "http://x.org/a#b"]
