@@ -21,7 +21,7 @@ from silverloom.llm.words import text_slices
 
 ORDERS = (3, 4, 5)
 TABLE_BITS = 20
-#: Labelled texts of each class that the model is fitted on, at most.
+#: Different labelled texts of each class that the model is fitted on, at most.
 FIT_ROWS = 2000
 #: Bytes of text in one class's fitting sample, at most.
 FIT_BYTES = 24 << 20
@@ -88,17 +88,23 @@ def _logistic(x: float) -> float:
 
 
 def fitting_sample(labelled: DataFrame, text: str, label: str) -> pd.DataFrame:
-    """At most FIT_ROWS texts of each class, chosen by their hash whatever the order
-    of rows, and within FIT_BYTES. Rows without a label are left out."""
+    """At most FIT_ROWS different texts of each class, chosen by their hash whatever the
+    order of rows or the number of copies. A text that would pass FIT_BYTES is left out
+    and the next ones are tried. Rows without a label are left out."""
     classes = []
     for value in (0, 1):
         rows = labelled.where(F.col(label) == value).select(
-            F.xxhash64(text).alias("order"), F.octet_length(text).alias("size"), F.col(text).alias("text"), F.col(label).alias("toxic")
+            F.xxhash64(text).alias("order"), F.coalesce(F.octet_length(text), F.lit(0)).alias("size"), F.col(text).alias("text"), F.col(label).alias("toxic")
         )
         # Sizes first, so that the driver never holds more text than the bound.
-        sizes = rows.select("order", "size").orderBy("order", "size").limit(FIT_ROWS).toPandas().fillna(0)
-        within = int((sizes["size"].cumsum() <= FIT_BYTES).sum())
-        classes.append(rows.orderBy("order", "size").limit(within).select("text", "toxic").toPandas())
+        sizes = rows.where(F.col("size") <= FIT_BYTES).groupBy("order").agg(F.max("size").alias("size")).orderBy("order").limit(FIT_ROWS).toPandas()
+        chosen, total = [], 0
+        for order, size in zip(sizes["order"].tolist(), sizes["size"].tolist(), strict=True):
+            if total + size <= FIT_BYTES:
+                chosen.append(order)
+                total += size
+        own = rows.where(F.col("order").isin(chosen)).groupBy("order").agg(F.first("text").alias("text"), F.first("toxic").alias("toxic"))
+        classes.append(own.orderBy("order").select("text", "toxic").toPandas())
     return pd.concat(classes, ignore_index=True)
 
 

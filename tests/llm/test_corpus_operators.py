@@ -97,6 +97,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= s <= 1 for s in score.values()) and len(score) == 80 + len(ODD)
 
 
+def test_copies_and_long_texts_leave_room_in_the_fitting_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIT_ROWS", 20)
+    monkeypatch.setattr(toxicity, "FIT_BYTES", 1000)
+    texts = [f"text {k}" for k in range(12)]
+    rows = [(t, 1) for t in texts for _ in range(30)] + [(f"{k} " * 600, 1) for k in range(9)] + [("clean", 0), (None, 0), (None, 0)]
+    sample = toxicity.fitting_sample(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic")
+    assert sorted(sample["text"][sample["toxic"] == 1]) == sorted(texts)
+    assert (sample["toxic"] == 0).sum() == 2
+
+
 def test_targets_stop_at_the_ceiling(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 500), (None, 90)], "source string, source_size long")
     target = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
