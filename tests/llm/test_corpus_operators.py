@@ -250,3 +250,13 @@ def test_url_rules_and_templates(spark):
     assert found[given[2]] == ("a.example.net", "/en/1", "example.net/en/", "allow")
     assert found[given[3]] == ("example.net", "/de", "net/", "block")
     assert found["http://planet/en/"][2] is None and found["http://x.org/a#b"][1] == "/a"
+
+
+def test_url_templates_reject_pages_without_a_rule(spark):
+    rules = {"bad.example/de/": "block", "good.example/de/": "allow"}
+    given = [f"http://{h}.example/{lang}/{k}" for h in ("bad", "good", "new") for lang in ("de", "en") for k in range(100, 140)]
+    deep = [f"http://deep.example/a/b/c/d/e/{name}/{end}" for name in prose(8, 30) for end in ("x", "y")]
+    rows = urls.judge_urls(spark.createDataFrame([(u,) for u in given + deep], "url string"), rules).collect()
+    assert len(rows) == len(given + deep)
+    assert {(r.host, r.verdict) for r in rows if r.path.startswith("/en/")} == {("bad.example", "block"), ("good.example", "allow"), ("new.example", "allow")}
+    assert {"/".join(r.template) for r in rows if r.host == "deep.example"} == {"a/b/c/d/e/*/x", "a/b/c/d/e/*/y"}
