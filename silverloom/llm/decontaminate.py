@@ -29,7 +29,7 @@ def _passage(text: TextSlice, words: Words, first: int, length: int) -> bytes:
     )
 
 
-def benchmark_windows(items: list[tuple[str, str]], length: int) -> dict[int, dict[int, dict[bytes, set[str]]]]:
+def benchmark_windows(items: list[tuple[str | None, str]], length: int) -> dict[int, dict[int, dict[bytes, set[str | None]]]]:
     """By window length and hash: the passages, and the items that hold each."""
     found: dict[int, dict[int, dict[bytes, set[str]]]] = {}
     for text in text_slices(pa.array([t for _, t in items], pa.large_string())):
@@ -46,12 +46,12 @@ def benchmark_windows(items: list[tuple[str, str]], length: int) -> dict[int, di
     return found
 
 
-def _scan(windows: dict, text: TextSlice) -> tuple[np.ndarray, list[list[tuple[int, int]]], list[set[str]]]:
+def _scan(windows: dict, text: TextSlice) -> tuple[np.ndarray, list[list[tuple[int, int]]], list[set[str | None]]]:
     """Of each row: its number of words, the word ranges that are hit, and the items."""
     words = find_words(text, ALPHANUMERIC)
     rows = text.last - text.first
     spans: list[list[tuple[int, int]]] = [[] for _ in range(rows)]
-    items: list[set[str]] = [set() for _ in range(rows)]
+    items: list[set[str | None]] = [set() for _ in range(rows)]
     for size, table in windows.items():
         starts, _ = run_starts(words, size)
         hashes = hash_runs(words, starts, size)
@@ -87,9 +87,10 @@ _FOUND = "n_words long, spans array<struct<first:int,last:int>>, items array<str
 def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], length: int = WINDOW) -> DataFrame:
     """The columns ``keep`` of every document (none may be called like those that
     follow); ``n_words``; ``spans``, the merged ranges of words inside any occurrence
-    of a benchmark window; ``items``, the sorted ids of the items that occur."""
+    of a benchmark window; ``items``, the sorted ids of the items that occur.
+    Items without an id count for the spans alone."""
     spark = docs.sparkSession
-    usable = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    usable = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + int(total // BROADCAST_BYTES)
     schema = spark.createDataFrame([], _FOUND).schema
@@ -128,7 +129,7 @@ def _scanner(shared, keep: list[str]):
                         new = new + [(s["first"], s["last"]) for s in old_spans.as_py()]
                         ids = ids | set(old_ids.as_py())
                     all_spans.append([{"first": a, "last": b} for a, b in _merged(new)])
-                    all_items.append(sorted(ids))
+                    all_items.append(sorted(ids - {None}))
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[: n + 1],

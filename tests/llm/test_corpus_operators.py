@@ -80,6 +80,14 @@ def test_benchmark_passages(spark, monkeypatch):
     assert decontaminate.without_spans("so alpha, beta it", [(1, 3)]) == "so  it"
 
 
+def test_passages_of_items_without_an_id(spark):
+    item = " ".join(prose(9, 20))
+    items = spark.createDataFrame([(None, item), ("short", "alpha beta")], "item_id string, text string")
+    found = decontaminate.find_passages(documents(spark, [f"{item} alpha beta", item]), items, ["doc_id"])
+    rows = found.select("doc_id", decontaminate.hit_words().alias("hit"), "items").collect()
+    assert {r.doc_id: (r.hit, r["items"]) for r in rows} == {0: (22, ["short"]), 1: (20, [])}
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(4)
 
