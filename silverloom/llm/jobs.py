@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverloom.llm import decontaminate, language_model, licenses, mixing, neardup, quality, sharding, token_files, toxicity, urls
+from silverloom.llm import (
+    decontaminate, language_model, licenses, mixing, neardup, quality, quality_model, sharding, token_files, toxicity, urls,
+)
+from silverloom.llm.samples import labelled_sample
 from silverloom.sources.storage import read_table
 
 SHARDS = 40
@@ -22,11 +25,19 @@ def remainder(parts: int):
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that learns from four in five labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = toxicity.fit_on(toxicity.labelled_texts(docs, labels, remainder(5) != 0))
+    model = toxicity.fit_on(labelled_sample(docs, labels, "toxic", remainder(5) != 0))
     scored = toxicity.score(docs.select("doc_id", "text"), model, ["doc_id"])
     return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that learns from three in four labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality_model.fit_on(labelled_sample(docs, labels, "quality", remainder(4) != 2))
+    scored = quality_model.score(docs.select("doc_id", "text"), model, ["doc_id"])
+    return scored.select("doc_id", (remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages of the benchmark, and of which items."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")

@@ -14,17 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverloom.llm.words import text_slices
 
 ORDERS = (3, 4, 5)
 TABLE_BITS = 20
-#: Different labelled texts of each class that the model is fitted on, at most.
-FIT_ROWS = 2000
-#: Bytes of text in one class's fitting sample, at most.
-FIT_BYTES = 24 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -87,35 +83,15 @@ def _logistic(x: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(x, -40, 40))))
 
 
-def fitting_sample(labelled: DataFrame, text: str, label: str) -> pd.DataFrame:
-    """At most FIT_ROWS different texts of each class, chosen by their hash whatever the
-    order of rows or the number of copies. A text that would pass FIT_BYTES is left out
-    and the next ones are tried. Rows without a label are left out."""
-    classes = []
-    for value in (0, 1):
-        rows = labelled.where(F.col(label) == value).select(
-            F.xxhash64(text).alias("order"), F.coalesce(F.octet_length(text), F.lit(0)).alias("size"), F.col(text).alias("text"), F.col(label).alias("toxic")
-        )
-        # Sizes first, so that the driver never holds more text than the bound.
-        sizes = rows.where(F.col("size") <= FIT_BYTES).groupBy("order").agg(F.max("size").alias("size")).orderBy("order").limit(FIT_ROWS).toPandas()
-        chosen, total = [], 0
-        for order, size in zip(sizes["order"].tolist(), sizes["size"].tolist(), strict=True):
-            if total + size <= FIT_BYTES:
-                chosen.append(order)
-                total += size
-        own = rows.where(F.col("order").isin(chosen)).groupBy("order").agg(F.first("text").alias("text"), F.first("toxic").alias("toxic"))
-        classes.append(own.orderBy("order").select("text", "toxic").toPandas())
-    return pd.concat(classes, ignore_index=True)
-
-
-def fit_on(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    sample = fitting_sample(labelled, text, label)
+def fit_on(sample: pd.DataFrame) -> Model:
+    """Fit on the columns ``text`` and ``label`` of a sample."""
     texts = [np.frombuffer((t or "").encode(), np.uint8) for t in sample["text"]]
-    return fit(texts, sample["toxic"].to_numpy(dtype=np.float64))
+    return fit(texts, sample["label"].to_numpy(dtype=np.float64))
 
 
 def score(docs: DataFrame, model: Model, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every row, and its score from 0 to 1."""
+    """The columns ``keep`` of every row, and its ``score`` from 0 to 1. ``keep`` must not
+    name a column ``score``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +111,3 @@ def score(docs: DataFrame, model: Model, keep: list[str], text: str = "text") ->
 
     schema = docs.select(*keep).schema.add("score", "double")
     return docs.select(*keep, F.col(text).alias("__text")).mapInArrow(scored, schema)
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame, rows: Column | None = None) -> DataFrame:
-    """Texts of ``docs`` with the ``toxic`` label of their doc_id (the higher one where
-    labels repeat). ``rows`` chooses among the labels."""
-    chosen = labels if rows is None else labels.where(rows)
-    known = chosen.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id")

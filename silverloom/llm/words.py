@@ -50,8 +50,12 @@ def _all_but(*separators: int) -> np.ndarray:
 SPACED = Alphabet(_all_but(0x20, *range(0x09, 0x0E)))
 #: The same, with case kept.
 EXACT = Alphabet(SPACED.is_word, fold_case=False)
+#: Signs: what is neither white space nor in ALPHANUMERIC.
+_ALNUM = _all_but(*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80))
+SIGNS = Alphabet(SPACED.is_word & ~_ALNUM, fold_case=False)
 #: ASCII letters and digits, and every non-ASCII character.
-ALPHANUMERIC = Alphabet(_all_but(*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)))
+ALPHANUMERIC = Alphabet(_ALNUM)
+ALPHANUMERIC_EXACT = Alphabet(_ALNUM, fold_case=False)
 
 
 class TextSlice(NamedTuple):
@@ -106,24 +110,47 @@ class Words(NamedTuple):
 
 
 def find_words(text: TextSlice, alphabet: Alphabet = SPACED) -> Words:
-    """The words of every row, lower-cased in ASCII, by hash and byte position."""
+    """The words of every row, by hash and byte position. A long document is worked
+    through in stretches that end between words, so that memory follows its words."""
     size = len(text.data)
-    if not size:
-        none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(text.offsets), np.int64))
-    inside = alphabet.is_word[text.data]
     row_start = np.zeros(size + 1, bool)
     row_start[text.offsets] = True
+    parts, first = [], 0
+    while first < size:
+        last = _stretch_end(text.data, first, alphabet.is_word)
+        found = _words_between(text.data[first:last], row_start[first : last + 1], alphabet)
+        parts.append((found[0], found[1] + first, found[2] + first))
+        first = last
+    if not parts:
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    hashes, starts, ends = parts[0] if len(parts) == 1 else (np.concatenate(c) for c in zip(*parts, strict=True))
+    return Words(hashes, starts, ends, np.searchsorted(starts, text.offsets))
+
+
+def _stretch_end(data: np.ndarray, first: int, is_word: np.ndarray) -> int:
+    """Where a stretch of about SLICE_BYTES can end without cutting a word."""
+    last = first + SLICE_BYTES
+    if last >= len(data):
+        return len(data)
+    between = np.flatnonzero(~is_word[data[first:last]])
+    if len(between):
+        return first + int(between[-1]) + 1
+    while last < len(data) and is_word[data[last]]:
+        last += 1
+    return last
+
+
+def _words_between(data: np.ndarray, row_start: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    inside = alphabet.is_word[data]
     before = np.concatenate(([False], inside[:-1]))
     starts = np.flatnonzero(inside & (~before | row_start[:-1]))
     after = np.concatenate((inside[1:], [False]))
     ends = np.flatnonzero(inside & (~after | row_start[1:])) + 1
-    bounds = np.searchsorted(starts, text.offsets)
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), starts, ends, bounds)
-    powers, inverses = _power_tables(size)
-    hashes = np.add.reduceat(alphabet.values[text.data] * powers[:size], starts) * inverses[starts]
-    return Words(mix(hashes), starts, ends, bounds)
+        return np.zeros(0, np.uint64), starts, ends
+    powers, inverses = _power_tables(len(data))
+    hashes = np.add.reduceat(alphabet.values[data] * powers[: len(data)], starts) * inverses[starts]
+    return mix(hashes), starts, ends
 
 
 def run_starts(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

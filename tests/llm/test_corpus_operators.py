@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from silverloom.llm import decontaminate, language_model, licenses, mixing, neardup, quality, sharding, token_files, toxicity, urls
+from silverloom.llm import decontaminate, language_model, licenses, mixing, neardup, quality, samples, sharding, token_files, toxicity, urls
 from silverloom.llm.words import SPACED, find_words, text_slices
 
 ODD = [None, "", "   \n\t", "one", "a b", "é ü ß 漢字", "word " * 3000, "a b c d e f", "a b c d e f"]
@@ -21,6 +21,12 @@ def documents(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
+def labelled(spark, rows):
+    """Documents and their toxic labels from (text, label) pairs."""
+    labels = spark.createDataFrame([(k, label) for k, (_, label) in enumerate(rows)], "doc_id long, toxic int")
+    return documents(spark, [text for text, _ in rows]), labels
+
+
 def prose(seed: int, n: int) -> list[str]:
     draw = random.Random(seed)
     return ["".join(draw.choice("abcdefgh") for _ in range(draw.randint(2, 6))) for _ in range(n)]
@@ -98,7 +104,9 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(words)
 
     rows = [(text(k % 3 == 0), int(k % 3 == 0)) for k in range(240)]
-    model = toxicity.fit_on(spark.createDataFrame(rows[:160], "text string, toxic int"))
+    sample = samples.labelled_sample(*labelled(spark, rows[:160]), "toxic")
+    assert len(sample) == 160
+    model = toxicity.fit_on(sample)
     scored = toxicity.score(documents(spark, [t for t, _ in rows[160:]] + ODD), model, ["doc_id"]).collect()
     score = {r.doc_id: r.score for r in scored}
     assert sum((score[k] >= 0.5) == bool(label) for k, (_, label) in enumerate(rows[160:])) >= 78
@@ -106,13 +114,22 @@ def test_toxicity_on_held_out_texts(spark):
 
 
 def test_copies_and_long_texts_leave_room_in_the_fitting_sample(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "FIT_ROWS", 20)
-    monkeypatch.setattr(toxicity, "FIT_BYTES", 1000)
+    monkeypatch.setattr(samples, "FIT_ROWS", 20)
+    monkeypatch.setattr(samples, "FIT_BYTES", 1000)
     texts = [f"text {k}" for k in range(12)]
     rows = [(t, 1) for t in texts for _ in range(30)] + [(f"{k} " * 600, 1) for k in range(9)] + [("clean", 0), (None, 0), (None, 0)]
-    sample = toxicity.fitting_sample(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic")
-    assert sorted(sample["text"][sample["toxic"] == 1]) == sorted(texts)
-    assert (sample["toxic"] == 0).sum() == 2
+    sample = samples.labelled_sample(*labelled(spark, rows), "toxic")
+    assert sorted(sample["text"][sample["label"] == 1]) == sorted(texts)
+    assert (sample["label"] == 0).sum() == 2
+
+
+def test_samples_stay_bounded_and_leave_out_odd_labels(spark, monkeypatch):
+    monkeypatch.setattr(samples, "FIT_ROWS", 10)
+    docs, labels = labelled(spark, [(f"text {k}", k % 2) for k in range(200)])
+    assert samples.labelled_sample(docs, labels, "toxic")["label"].value_counts().to_dict() == {0: 10, 1: 10}
+    odd = spark.createDataFrame([(1, None), (None, 1), (2, 7), (3, 0), (3, 1), (999, 1)], "doc_id long, toxic int")
+    assert samples.labelled_sample(docs, odd, "toxic").values.tolist() == [["text 3", 1]]
+    assert len(samples.labelled_sample(docs.limit(0), labels, "toxic")) == 0
 
 
 def test_targets_stop_at_the_ceiling(spark):
