@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from silverloom.llm import decontaminate, mixing, neardup, sharding, toxicity
 from silverloom.llm.components import stored
 from silverloom.llm.jobs import SHARDS
+from silverloom.llm.samples import labelled_sample
 from silverloom.sources.storage import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on all labels, does not find toxic."""
-    model = toxicity.fit_on(toxicity.labelled_texts(docs, read_table(spark, data_dir, "labels")))
+    model = toxicity.fit_on(labelled_sample(docs, read_table(spark, data_dir, "labels"), "toxic"))
     packed = docs.select(F.struct("*").alias("row"), "text")
     return toxicity.score(packed, model, ["row"]).where("score < 0.5").select("row.*")
 
