@@ -76,11 +76,14 @@ def levels(means: np.ndarray, deviations: np.ndarray) -> list[np.ndarray]:
     return found[::-1]
 
 
+def _longest(rows: np.ndarray) -> float:
+    return float(np.sqrt(np.square(rows, dtype=np.float64).sum(axis=1).max(initial=0)))
+
+
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Inner products of whole-number rows, exact up to 2**53."""
-    longest = [np.sqrt(np.square(x, dtype=np.float64).sum(axis=1).max(initial=0)) for x in (a, b)]
-    kind = np.float32 if longest[0] * longest[1] < 1 << 24 else np.float64
-    return (a.astype(kind) @ b.astype(kind).T).astype(np.float64)
+    kind = np.float32 if _longest(a) * _longest(b) < 1 << 24 else np.float64
+    return a.astype(kind) @ b.astype(kind).T
 
 
 class Search:
@@ -113,20 +116,22 @@ class Search:
             if not (len(a) and len(b)):
                 return
             x, y = own[a], other[b]
-            half = x.shape[1] // 2
-            middle, spread = x[:, :half] @ y[:, :half].T, x[:, half:] @ y[:, half:].T
-            slack = 1 + 1e-4 * (np.abs(middle) + spread)  # more than rounding can take away
-            possible = (middle + spread + slack >= least[:, None]) & (middle - spread - slack <= most[:, None])
+            slack = 1 + 1e-4 * _longest(x) * _longest(y)  # more than rounding can take away
+            possible = x @ y.T >= (least - slack)[:, None].astype(np.float32)
+            if np.isfinite(most).all():
+                y[:, y.shape[1] // 2 :] *= -1
+                possible &= x @ y.T <= (most + slack)[:, None].astype(np.float32)
             stay, b = possible.any(axis=1), b[possible.any(axis=0)]
             a, least, most = a[stay], least[stay], most[stay]
         if not (len(a) and len(b)):
             return
         scores = inner_products(self.vectors[a], vectors[b])
-        fits = (self.ids[a][:, None] != ids[b]) & ((self.labels[a][:, None] == labels[b]) == self.same_label)
-        scores[~fits] = -np.inf
         if self.low.shape[1] == 1 and len(b) > PLACES:
+            scores[self.ids[a][:, None] == ids[b]] = -np.inf
             least = np.maximum(least, np.partition(scores, -PLACES, axis=1)[:, -PLACES])
-        i, j = np.nonzero((scores >= least[:, None]) & (scores <= most[:, None]) & fits)
+        i, j = np.nonzero((scores >= least[:, None]) & (scores <= most[:, None]))
+        fits = (self.ids[a[i]] != ids[b[j]]) & ((self.labels[a[i]] == labels[b[j]]) == self.same_label)
+        i, j = i[fits], j[fits]
         self._offer(a[i], scores[i, j], ids[b[j]], self.seen + b[j])
 
     def _offer(self, anchors: np.ndarray, scores: np.ndarray, ids: np.ndarray, numbers: np.ndarray) -> None:
