@@ -50,6 +50,8 @@ def _all_but(*separators: int) -> np.ndarray:
 SPACED = Alphabet(_all_but(0x20, *range(0x09, 0x0E)))
 #: The same, with case kept.
 EXACT = Alphabet(SPACED.is_word, fold_case=False)
+#: Whole lines.
+LINES = Alphabet(_all_but(0x0A), fold_case=False)
 #: Signs: what is neither white space nor in ALPHANUMERIC.
 _ALNUM = _all_but(*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80))
 SIGNS = Alphabet(SPACED.is_word & ~_ALNUM, fold_case=False)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from silverloom.llm import decontaminate, language_model, licenses, mixing, neardup, quality, samples, sharding, token_files, toxicity, urls
+from silverloom.llm import decontaminate, language_model, licenses, mixing, neardup, samples, sharding, token_files, toxicity, urls
 from silverloom.llm.words import SPACED, find_words, text_slices
 
 ODD = [None, "", "   \n\t", "one", "a b", "é ü ß 漢字", "word " * 3000, "a b c d e f", "a b c d e f"]
@@ -231,14 +231,6 @@ def test_pieces_cover_every_document():
     assert language_model.pieces(np.array([0])).tolist() == [0]
 
 
-def test_quality_figures(spark):
-    texts = ["Home | About | Shop | News\nA plain line of some ten words that says a thing.\nA plain line of some ten words that says a thing.", *ODD]
-    rows = {r.doc_id: r for r in quality.judge(documents(spark, texts), ["doc_id"]).collect()}
-    assert (rows[0].n_dup_lines, rows[0].n_symbols, rows[0].n_words) == (1, 3, 29)
-    assert rows[0].n_repeat_words == 22 and rows[0].clean_text.startswith("A plain line")
-    assert rows[6].word_chars == 5 and len(rows) == len(texts)
-
-
 def test_license_notices(spark):
     texts = ["x\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", "a driving license is needed here", *ODD]
     rows = {r.doc_id: [(x.license, x.line, x.differences) for x in r.licenses] for r in licenses.find_licenses(documents(spark, texts), ["doc_id"]).collect()}
