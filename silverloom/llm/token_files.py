@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverloom.llm.components import stored
-from silverloom.llm.words import EXACT, TextSlice, find_words, text_slices
+from silverloom.llm.words import SPACED, TextSlice, Words, find_words, text_slices
 from silverloom.sources.storage import scratch_dir
 
 BLOCK_IDS = 1 << 16
-#: Words whose ids a Python process remembers (about 200 bytes each), until it starts anew.
-REMEMBERED = 800_000
-#: Bytes of text whose words are looked up together.
+#: Pieces of text whose ids a Python process remembers (about 40 bytes each), until it
+#: starts anew.
+REMEMBERED = 4_000_000
+#: Bytes of text whose pieces are looked up together.
 SLICE_BYTES = 4 << 20
 
 
@@ -134,48 +136,94 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), uri)
 
 
+#: Texts that show whether a tokenizer can encode pieces of a text one by one.
+PROBES = (
+    "The cat  sat\ton the\nmat, DIDN'T it? It's 42.5% of 'real' x2 (a-b)...", "one", "Ünï cödé naïve café's e\u0301a 漢字かな 2nd 日本 🙂!",
+    "rock'n'roll ''s !'s 's''re we'LL <b>bold</b> #tag @me a_b C++ $5,000 http://x.y/z?q=1", " a\u00a0b\u2003c \u2028 d ",
+)
+# Letters, digits and signs of ASCII, by byte; white space and other bytes have 0.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = 3
+_KINDS[48:58] = 2
+_KINDS[65:91] = _KINDS[97:123] = 1
+
+
+def find_pieces(text: TextSlice) -> Words:
+    """Stretches between white space, cut where letters, digits and signs of ASCII meet,
+    but not after an apostrophe. Upper and lower case are alike."""
+    kinds = _KINDS[text.data]
+    meet = (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0) & (text.data[:-1] != 39)
+    return find_words(text, SPACED, np.flatnonzero(meet) + 1)
+
+
 class Encoder:
-    """Ids of texts. A tokenizer that drops white space encodes each word by itself, so
-    words are encoded once and remembered."""
+    """Ids of texts. Many tokenizers drop white space and case and never join letters with
+    signs; they encode each piece of a text by itself, so different pieces are encoded once
+    and remembered. With any other tokenizer, and where a text holds one of its special
+    tokens, whole texts are encoded."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, bytes] = {}
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+        self.by_piece = True
+        self.by_piece = all(
+            np.array_equal(a, b) for a, b in zip(self.encode(pa.array(PROBES), 0), self._whole(list(PROBES), 0), strict=True)
+        )
+
+    def _forget(self) -> None:
+        self.hashes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _whole(self, texts: list[str], end: int) -> Iterator[np.ndarray]:
+        for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array([*encoded.ids, end], np.uint32)
 
     def encode(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
+        """The ids of every text, each followed by ``end``."""
         for text in text_slices(texts, SLICE_BYTES):
-            words = find_words(text, EXACT)
-            _, first, places = np.unique(words.hashes, return_index=True, return_inverse=True)
-            ids = self._ids_of(text, words.starts[first], words.ends[first])
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            begins = np.cumsum(sizes) - sizes
-            counts = sizes[places]
+            data = text.data.tobytes()
+            if not self.by_piece or any(token in data for token in self.special):
+                for a, b in zip(text.offsets, text.offsets[1:], strict=False):
+                    yield from self._whole([data[a:b].decode()], end)
+                continue
+            pieces = find_pieces(text)
+            places = self._places(data, pieces)
+            counts = self.sizes[places]
             ends = np.concatenate(([0], np.cumsum(counts)))
-            joined = np.frombuffer(b"".join(ids), np.uint32)
-            out = joined[np.repeat(begins[places] - ends[:-1], counts) + np.arange(ends[-1])]
-            bounds = ends[words.bounds]
+            out = self.ids[np.repeat(self.begins[places] - ends[:-1], counts) + np.arange(ends[-1])]
+            bounds = ends[pieces.bounds]
             for a, b in zip(bounds, bounds[1:], strict=False):
                 yield np.append(out[a:b], np.uint32(end))
 
-    def _ids_of(self, text: TextSlice, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        """The ids of each word as bytes of 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        data, known = text.data.tobytes(), self.known
-        words = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        new = [w for w in words if w not in known]
-        for first in range(0, len(new), 10_000):
-            some = new[first : first + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            known.update(zip(some, (np.array(e.ids, np.uint32).tobytes() for e in encoded), strict=True))
-        return [known[w] for w in words]
+    def _places(self, data: bytes, pieces: Words) -> np.ndarray:
+        """Where each piece stands among the remembered ones, after new ones are added."""
+        hashes, first, places = np.unique(pieces.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new[at == len(self.hashes)] = True
+        sizes, ids = [], []
+        starts, stops = pieces.starts[first[new]].tolist(), pieces.ends[first[new]].tolist()
+        for k in range(0, len(starts), 10_000):
+            some = [data[a:b].decode() for a, b in zip(starts[k : k + 10_000], stops[k : k + 10_000], strict=True)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes += map(len, found)
+            ids += chain.from_iterable(found)
+        begins = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes if sizes else np.zeros(0, np.int64)
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.begins = np.insert(self.begins, at[new], begins)
+        self.sizes = np.insert(self.sizes, at[new], sizes)
+        self.ids = np.concatenate((self.ids, np.array(ids, np.uint32)))
+        return (at + np.cumsum(new) - new)[places]
 
 
 @lru_cache(maxsize=1)
 def encoder_of(tokenizer: str) -> Encoder:
-    """The encoder of this Python process; later tasks find the words of earlier ones."""
+    """The encoder of this Python process; later tasks find the pieces of earlier ones."""
     return Encoder(tokenizer)
 
 

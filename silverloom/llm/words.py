@@ -111,12 +111,15 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def find_words(text: TextSlice, alphabet: Alphabet = SPACED) -> Words:
-    """The words of every row, by hash and byte position. A long document is worked
-    through in stretches that end between words, so that memory follows its words."""
+def find_words(text: TextSlice, alphabet: Alphabet = SPACED, cuts: np.ndarray | None = None) -> Words:
+    """The words of every row, by hash and byte position; ``cuts`` are positions at which
+    a new word begins in any case. A long document is worked through in stretches that end
+    between words, so that memory follows its words."""
     size = len(text.data)
     row_start = np.zeros(size + 1, bool)
     row_start[text.offsets] = True
+    if cuts is not None:
+        row_start[cuts] = True
     parts, first = [], 0
     while first < size:
         last = _stretch_end(text.data, first, alphabet.is_word)
