@@ -21,7 +21,7 @@ from silverloom.sources.layers import read_layer
 
 def _load(spark: SparkSession, args) -> int:
     if args.csv:
-        export = read_export_csv(spark, args.export, with_source_order=True)
+        export = read_export_csv(spark, args.export, with_source_order=True, work_dir=f"{args.work.rstrip('/')}/csv")
         order = SOURCE_ORDER
     else:
         export = spark.read.parquet(args.export)

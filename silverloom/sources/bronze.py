@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverloom.schema import EXPORT_LINE, EXPORT_SCHEMA, EXPORT_TABLE_SCHEMA
+from silverloom.sources.csv_records import split_records
 from silverloom.sources.storage import read_table
 
 # Read options that keep quoted fields intact: doubled quotes escape a quote,
@@ -40,6 +41,7 @@ def read_export_csv(
     with_source_order: bool = False,
     multiline: bool = True,
     line_separator: str = "\n",
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Read export CSV files: header line skipped, 40 columns named by position
     with declared types, and any malformed record (wrong field count, a value
@@ -47,13 +49,18 @@ def read_export_csv(
     query reads, so a query of some columns passes over faults in the others; the
     load writes all 40 first. Pass ``line_separator="\\r\\n"`` for Windows files.
 
-    A multi-line CSV file cannot be split, so each file is read by one task;
-    write the export as many files, or pass ``multiline=False`` when no field
-    holds a line break. With ``with_source_order`` the frame also carries
-    ``source_file, source_block, source_row``, which order records as in the
-    files.
+    Spark reads a multi-line CSV file in one task. For large files name a new folder in
+    ``work_dir``: many tasks then read one file, and its records are written there once
+    and parsed from there. Or pass ``multiline=False`` when no field holds a line break.
+    With ``with_source_order`` the frame also carries ``source_file, source_block,
+    source_row``, which order records as in the files.
     """
     options = dict(CSV_READ_OPTIONS, multiLine=str(multiline).lower(), lineSep=line_separator)
+    if work_dir is not None:
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXPORT_SCHEMA.fields)
+        parsed = F.from_csv("record", fields, dict(options, mode="FAILFAST")).alias("fields")
+        records = split_records(spark, path, work_dir, line_separator).select(parsed, *SOURCE_ORDER)
+        return records.select("fields.*", *(SOURCE_ORDER if with_source_order else ()))
     reader = (
         spark.read.schema(EXPORT_SCHEMA)
         .options(**options)
