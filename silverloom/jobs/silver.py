@@ -69,8 +69,7 @@ def merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     faults that the live layer already has don't block the merge."""
     root = scratch_dir(spark, "merge_export")
     records, _ = quarantine.split_export(spark, read_export_table(spark, data_dir), f"{root}/work")
-    merged = merge.merge_export(records, read_live_layer(spark, data_dir))
-    run_id = refresh_layer(spark, merged, f"{root}/layer")
+    run_id = merge.publish_merge(spark, records, f"{root}/layer", first=read_live_layer(spark, data_dir))
     return merge.member_counts(read_layer(spark, f"{root}/layer", specs={}, run_id=run_id))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverloom.operators.keys import with_dense_id
@@ -12,6 +12,7 @@ from silverloom.operators.normalize import distinct_tokens, skew_safe_lookup
 from silverloom.operators.tables import build_games, metric_values
 from silverloom.operators.tokens import stacked_names
 from silverloom.schema import EXPORT_LINE, LIST_COLUMN_BY_SOURCE
+from silverloom.sources.layers import LayerConflict, current_version, read_layer, refresh_layer
 
 MERGED_LISTS = ("genres", "developers", "tags")
 
@@ -65,6 +66,27 @@ def merge_export(records: DataFrame, layer: Mapping[str, DataFrame]) -> dict[str
     return merged
 
 
+def publish_merge(
+    spark: SparkSession, records: DataFrame, root: str, first: Mapping[str, DataFrame] | None = None, attempts: int = 5
+) -> str:
+    """Merge ``records`` into the current layer under ``root`` and publish the result;
+    returns its run. ``first`` is the layer to start from when none is published yet.
+
+    When another run is published meanwhile, the merge is done again on top of that one,
+    so neither is lost. After ``attempts`` the last conflict is raised."""
+    for attempt in range(1, attempts + 1):
+        version, run_id = current_version(spark, root)
+        layer = first if run_id is None else read_layer(spark, root, specs={}, run_id=run_id)
+        if layer is None:
+            raise FileNotFoundError(f"no committed layer under {root}")
+        try:
+            return refresh_layer(spark, merge_export(records, layer), root, base=version)
+        except LayerConflict:
+            if attempt == attempts:
+                raise
+    raise ValueError("attempts must be 1 or more")
+
+
 def member_counts(layer: Mapping[str, DataFrame]) -> DataFrame:
     """``dimension, member_id, name, games`` for every member of the merged lists."""
     found = None

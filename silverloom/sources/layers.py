@@ -3,12 +3,16 @@
 Spark has no multi-table transaction, so a layer is stored as runs:
 
     <root>/runs/<run_id>/<table>/         one parquet dataset per table
-    <root>/_commits/run_id=<run_id>/      a one-row marker, written last
+    <root>/_commits/version=<n>/          a one-row marker that names a run
 
-A run becomes current only when its marker exists, and readers take the newest
-committed run. Until then its files are invisible, so a refused or interrupted
-run leaves the previous layer current and whole, and a rerun simply writes a
-new run. Nothing is deleted: old runs stay readable until an operator prunes them.
+A run becomes current only when its marker exists, and readers take the highest
+version. Until then its files are invisible, so a refused or interrupted run leaves
+the previous layer current and whole, and a rerun simply writes a new run. Nothing is
+deleted: old runs stay readable until an operator prunes them.
+
+A marker is written aside and renamed, which fails where its version exists. A run that
+was built from version n can thus ask to become version n + 1, and is refused if another
+run was committed meanwhile.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import datetime as dt
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,25 +71,67 @@ def write_run(tables: Mapping[str, DataFrame], root: str, run_id: str) -> dict[s
     return paths
 
 
-def commit_run(spark: SparkSession, root: str, run_id: str, tables) -> None:
-    """Make a written run the current layer by writing its marker."""
+class LayerConflict(RuntimeError):
+    """Another run was committed since the version that a run builds on."""
+
+
+def _rename_if_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder unless the target exists; atomic where the file system's own
+    rename is."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(source), hadoop.Path(target)
+    files = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    files.mkdir(target.getParent(), hadoop.permission.FsPermission.getDirDefault(), True)
+    try:
+        files.rename(source, target, options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception):
+            raise
+        return False
+    return True
+
+
+def commit_run(spark: SparkSession, root: str, run_id: str, tables, base: int | None = None) -> int:
+    """Make a written run the current layer and return its version. With ``base``, the
+    version that the run builds on (0: none), raise LayerConflict if it isn't current any
+    more; without, the run replaces whatever is current."""
     marker = spark.createDataFrame(
-        [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), list(tables))],
-        "committed_at timestamp, tables array<string>",
+        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), list(tables))],
+        "run_id string, committed_at timestamp, tables array<string>",
     )
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{_commits_dir(root)}/run_id={run_id}")
+    aside = f"{root.rstrip('/')}/_waiting/{run_id}"
+    marker.coalesce(1).write.mode("errorifexists").parquet(aside)
+    while True:
+        version = (current_version(spark, root)[0] if base is None else base) + 1
+        if _rename_if_new(spark, aside, f"{_commits_dir(root)}/version={version}"):
+            return version
+        if base is not None:
+            raise LayerConflict(f"version {version} of {root} was committed by another run")
 
 
-def current_run_id(spark: SparkSession, root: str) -> str | None:
-    """The run committed last, or None when nothing was ever published."""
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        commits = spark.read.parquet(_commits_dir(root))
+        return spark.read.parquet(_commits_dir(root))
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        # A folder that another run has just made may still be empty.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
-    run_id = F.col("run_id").cast("string")
-    return commits.agg(F.max_by(run_id, F.struct("committed_at", run_id))).first()[0]
+
+
+def current_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """The newest version and its run, or 0 and None when nothing was ever published."""
+    commits = _commits(spark, root)
+    newest = None if commits is None else commits.agg(F.max(F.struct("version", "run_id")).alias("newest")).first()["newest"]
+    return (0, None) if newest is None else (int(newest["version"]), newest["run_id"])
+
+
+def current_run_id(spark: SparkSession, root: str) -> str | None:
+    """The run committed last, or None when nothing was ever published."""
+    return current_version(spark, root)[1]
 
 
 def read_run(spark: SparkSession, root: str, run_id: str, names, schemas: Mapping | None = None) -> dict[str, DataFrame]:
@@ -110,12 +157,8 @@ def read_layer(
     run_id = run_id or current_run_id(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no committed layer under {root}")
-    marker = (
-        spark.read.parquet(_commits_dir(root))
-        .where(F.col("run_id").cast("string") == run_id)
-        .select("tables")
-        .first()
-    )
+    commits = _commits(spark, root)
+    marker = None if commits is None else commits.where(F.col("run_id") == run_id).select("tables").first()
     if marker is None:
         raise FileNotFoundError(f"run {run_id} under {root} was never committed")
     stored = read_run(spark, root, run_id, list(marker["tables"]))
@@ -143,15 +186,16 @@ def refresh_layer(
     tables: Mapping[str, DataFrame],
     root: str,
     specs: Mapping[str, TableSpec] = SILVER,
+    base: int | None = None,
 ) -> str:
-    """Replace the whole layer without validation: every table is written in its
+    """Replace the whole layer without validation (``base`` as in ``commit_run``): every table is written in its
     declared column order into a new run, which is then committed. Values keep the
     types they were built with, so all of them fit; read the layer back with
     ``specs={}`` to see them unchanged."""
     run_id = new_run_id()
     conformed = {n: in_spec_order(df, specs[n]) if n in specs else df for n, df in tables.items()}
     write_run(conformed, root, run_id)
-    commit_run(spark, root, run_id, list(tables))
+    commit_run(spark, root, run_id, list(tables), base)
     return run_id
 
 

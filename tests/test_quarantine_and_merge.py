@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from silverloom.plans.faults import record_faults
+from silverloom.plans import merge
 from silverloom.plans.merge import MERGED_LISTS, member_counts, merge_export, merge_members
 from silverloom.plans.quarantine import SUPERSEDED, load_sound_records, split_export
 from silverloom.schema import EXPORT_LINE, LIST_COLUMN_BY_SOURCE
 from silverloom.sources.bronze import read_export_table
 from silverloom.sources.catalog import read_live_layer
-from silverloom.sources.layers import read_layer, read_run, write_run
+from silverloom.sources.layers import LayerConflict, commit_run, current_version, read_layer, read_run, refresh_layer, write_run
 
 
 def records(spark, data_dir, rows):
@@ -94,3 +96,37 @@ def test_merge_replaces_games_and_a_second_merge_changes_nothing(spark, small_di
         assert others.exceptAll(once[spec.bridge]).isEmpty()
     found = {r.name: r.games for r in member_counts(once).where("dimension <> 'genres'").collect()}
     assert (found["Never seen"], found["Nobody yet"]) == (1, 1)
+
+
+def test_overlapping_merges_lose_nothing(spark, small_dir, scratch, monkeypatch):
+    """A second merge is published while the first one is still at work."""
+    live = read_live_layer(spark, small_dir)
+    changes = [{"export_line": k, "game_id": 2_000_000_000 + k, "developers": f"['Studio {k}']"} for k in (1, 2)]
+    mine, theirs = (records(spark, small_dir, [c]) for c in changes)
+    plain, runs = merge.merge_export, []
+
+    def overtaken(given, layer):
+        merged = plain(given, layer)
+        if not runs:
+            runs.append(None)
+            runs[0] = merge.publish_merge(spark, theirs, scratch, first=live)
+        return merged
+
+    monkeypatch.setattr(merge, "merge_export", overtaken)
+    run_id = merge.publish_merge(spark, mine, scratch, first=live)
+    assert current_version(spark, scratch) == (2, run_id)
+    layer = read_layer(spark, scratch, specs={})
+    assert layer["games"].where("game_id > 2000000000").count() == 2
+    names = layer["developers"].where("name LIKE 'Studio %'").collect()
+    assert {r.name for r in names} == {"Studio 1", "Studio 2"} and len({r.developer_id for r in names}) == 2
+    assert read_layer(spark, scratch, specs={}, run_id=runs[0])["games"].where("game_id > 2000000000").count() == 1
+
+
+def test_a_run_on_an_old_version_is_refused(spark, scratch):
+    tables = {"t": spark.range(3)}
+    first = refresh_layer(spark, tables, scratch, specs={}, base=0)
+    with pytest.raises(LayerConflict):
+        refresh_layer(spark, {"t": spark.range(5)}, scratch, specs={}, base=0)
+    assert current_version(spark, scratch) == (1, first) and read_layer(spark, scratch, specs={})["t"].count() == 3
+    write_run(tables, scratch, "later")
+    assert commit_run(spark, scratch, "later", list(tables)) == 2
