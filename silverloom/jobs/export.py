@@ -464,14 +464,14 @@ def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per game: new, changed, unchanged or gone, export against published games."""
-    return changes.export_changes(_export(spark, data_dir), read_table(spark, data_dir, "live_games"))
+    """Per game: new, changed, unchanged or gone, the next export against published games."""
+    return changes.export_changes(read_table(spark, data_dir, "next_export"), read_table(spark, data_dir, "live_games"))
 
 
 _GAME_COMPARED = [c for c in GAMES_BUILD_COLUMNS if c != "game_id"]
 EXPORT_CHANGES_SQL = f"""
 WITH latest AS (
-    SELECT * FROM game_export
+    SELECT * FROM next_export
     QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY export_line DESC) = 1
 ),
 built AS (

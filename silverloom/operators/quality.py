@@ -18,9 +18,10 @@ dozens of rules takes a handful of calls into the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from silverloom.schema import INT16, INT32, SILVER, VARCHAR255, TableSpec
 
@@ -91,15 +92,16 @@ def column_rule_counts(
     return counts.selectExpr(f"inline(array({rows}))")
 
 
-def row_faults(rows: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of each row with every not-null and domain rule it breaks;
-    rules on columns that ``rows`` lacks are left out."""
-    checks = [check for check in _column_rules(spec, (NOT_NULL, DOMAIN)) if check[1] in rows.columns]
+def broken_rules(spec: TableSpec, present: Collection[str]) -> Column:
+    """The not-null and domain rules that a row of the table breaks, as an array of
+    (table_name, rule, columns) with a NULL for each rule that holds; rules on columns
+    that aren't ``present`` are left out."""
+    checks = [check for check in _column_rules(spec, (NOT_NULL, DOMAIN)) if check[1] in present]
     broken = ", ".join(
         f"CASE WHEN {cond} THEN struct({_s(spec.name)} AS table_name, {_s(rule)} AS rule, {_s(col)} AS columns) END"
         for rule, col, cond in checks
     )
-    return rows.selectExpr(*map(_q, keep), f"inline(array_compact(array({broken})))")
+    return F.expr(f"array({broken})")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverloom.functions.dates import parse_date_multi
 from silverloom.functions.text import clean_list_column, normalize_whitespace
-from silverloom.operators.quality import DOMAIN, MAX_NAME_CHARS, UNIQUE, row_faults
-from silverloom.operators.tables import build_games, metric_values
-from silverloom.schema import EXPORT_LINE, LIST_COLUMNS, SILVER, VARCHAR255
+from silverloom.operators.quality import DOMAIN, MAX_NAME_CHARS, UNIQUE, broken_rules
+from silverloom.operators.tables import rank_value
+from silverloom.schema import EXPORT_LINE, GAMES_BUILD_COLUMNS, LIST_COLUMNS, METRICS_BUILD_COLUMNS, SILVER, VARCHAR255
 
 FAULT_COLUMNS = (EXPORT_LINE, "game_id", "table_name", "rule", "columns")
 
@@ -17,15 +18,14 @@ def _rule(table: str, rule: str, column: str):
     return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("columns"))
 
 
-def long_names(export: DataFrame) -> DataFrame:
-    """Records with an overlong name in a list whose dimension limits names."""
+def long_names() -> list[Column]:
+    """For each list whose dimension limits names: the broken rule if a name is too long."""
     limited = [c.source for c in LIST_COLUMNS if ("name", VARCHAR255) in SILVER[c.dimension].domains]
 
     def too_long(piece):
         return F.char_length(normalize_whitespace(piece)) > MAX_NAME_CHARS
 
-    broken = [F.when(F.exists(clean_list_column(c), too_long), _rule(c, DOMAIN, "name")) for c in limited]
-    return export.select(EXPORT_LINE, "game_id", F.inline(F.array_compact(F.array(*broken))))
+    return [F.when(F.exists(clean_list_column(c), too_long), _rule(c, DOMAIN, "name")) for c in limited]
 
 
 def repeated_games(export: DataFrame) -> DataFrame:
@@ -37,11 +37,12 @@ def repeated_games(export: DataFrame) -> DataFrame:
 
 
 def own_faults(export: DataFrame) -> DataFrame:
-    """One row per export record and rule that its own values break."""
-    keep = [EXPORT_LINE, "game_id"]
-    found = row_faults(build_games(export, keep=[EXPORT_LINE]), SILVER["games"], keep)
-    metrics = row_faults(export.select(EXPORT_LINE, *metric_values()), SILVER["metrics"], keep)
-    return found.unionByName(metrics).unionByName(long_names(export)).select(*FAULT_COLUMNS)
+    """One row per export record and rule that its own values break, in one scan."""
+    built = {"release_date": parse_date_multi("release_date"), "score_rank": rank_value()}
+    columns = list(dict.fromkeys([*GAMES_BUILD_COLUMNS, *METRICS_BUILD_COLUMNS]))
+    rows = export.select(EXPORT_LINE, *[built.get(c, F.col(c)).alias(c) for c in columns], F.array(*long_names()).alias("__names"))
+    broken = [broken_rules(SILVER[t], own) for t, own in (("games", GAMES_BUILD_COLUMNS), ("metrics", METRICS_BUILD_COLUMNS))]
+    return rows.select(EXPORT_LINE, "game_id", F.inline(F.array_compact(F.concat(*broken, "__names")))).select(*FAULT_COLUMNS)
 
 
 def record_faults(export: DataFrame) -> DataFrame:

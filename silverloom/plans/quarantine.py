@@ -19,11 +19,14 @@ QUARANTINE = "quarantine"
 SUPERSEDED = "another record of the game was loaded"
 
 
-def rejected_records(export: DataFrame) -> DataFrame:
+def rejected_records(export: DataFrame, work_dir: str) -> DataFrame:
     """``export_line`` and sorted ``reasons`` of every record that is not loaded. A
-    reason reads like ``games.release_date: not_null``."""
+    reason reads like ``games.release_date: not_null``. The faults are found once and
+    kept in ``work_dir``."""
     reason = F.concat("table_name", F.lit("."), "columns", F.lit(": "), "rule")
     faulty = own_faults(export).groupBy(EXPORT_LINE).agg(F.sort_array(F.collect_set(reason)).alias("reasons"))
+    faulty.write.parquet(f"{work_dir}/faults")
+    faulty = export.sparkSession.read.schema(faulty.schema).parquet(f"{work_dir}/faults")
     sound = export.select(EXPORT_LINE, "game_id").join(faulty, EXPORT_LINE, "left_anti")
     latest = sound.groupBy("game_id").agg(F.max(EXPORT_LINE).alias("__latest"), F.count(F.lit(1)).alias("__n")).where("__n > 1")
     superseded = sound.join(latest, "game_id").where(F.col(EXPORT_LINE) < F.col("__latest"))
@@ -34,7 +37,7 @@ def split_export(spark: SparkSession, export: DataFrame, work_dir: str) -> tuple
     """The records to load, one per game, and the others with their ``reasons``. Both
     are read from one written copy of the export."""
     path = f"{work_dir}/judged"
-    judged = export.join(rejected_records(export), EXPORT_LINE, "left").select(*export.columns, "reasons")
+    judged = export.join(rejected_records(export, work_dir), EXPORT_LINE, "left").select(*export.columns, "reasons")
     judged.write.parquet(path)
     judged = spark.read.schema(judged.schema).parquet(path)
     return judged.where("reasons IS NULL").drop("reasons"), judged.where("reasons IS NOT NULL")

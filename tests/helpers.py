@@ -11,6 +11,7 @@ import duckdb
 TABLE_NAMES = (
     "game_export", "live_games", "live_metrics", "live_genres", "live_game_genre",
     "live_developers", "live_game_developer", "live_tags", "live_tags_games",
+    "next_export", "events",
 )
 
 

@@ -35,4 +35,4 @@ def test_export_changes(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)
     cols, rows = duckdb_rows(data_dir, export.EXPORT_CHANGES_SQL)
     assert_same_rows(export.export_changes(spark, data_dir), cols, rows)
-    assert {r[1] for r in rows} >= {"new", "changed", "gone"}
+    assert {r[1] for r in rows} == {"new", "changed", "unchanged", "gone"}
