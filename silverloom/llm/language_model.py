@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,8 +104,27 @@ class Vocabulary(NamedTuple):
         return np.where(held, self.ranks[at], HELD_WORDS), np.where(held, self.counts[at], 0)
 
 
+def most_frequent(counts: DataFrame, held: int) -> pd.DataFrame:
+    """The ``held`` most frequent words, equals by hash. How many words are as frequent is
+    known before any is fetched, so that the driver gets hardly more than these."""
+    # Exact for words found less than 64 times, within a percent beyond.
+    level = F.when(F.col("n") < 64, F.col("n")).otherwise(F.floor(F.log2("n") * 64) - 320).alias("level")
+    levels = {r["level"]: r["count"] for r in counts.groupBy(level).count().collect()}
+    missing, last = held, 0
+    for last in sorted(levels, reverse=True):
+        if levels[last] >= missing:
+            break
+        missing -= levels[last]
+    wanted = level >= last
+    if last < 64 and levels.get(last, 0) > 2 * missing + 1000:
+        # Hashes are even, so some more than are missing lie below this one.
+        share = (2 * missing + 1000) / levels[last]
+        wanted = (level > last) | ((level == last) & (F.col("word") < int(-(1 << 63) + (1 << 64) * share)))
+    return counts.where(wanted).orderBy(F.desc("n"), "word").limit(held).toPandas()
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    top = most_frequent(counts, HELD_WORDS)
     totals = counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     tails = np.ones(TAIL_CLASSES)
     np.add.at(tails, totals["tail"].to_numpy(np.int64), (totals["n"] + totals["words"]).to_numpy(float))

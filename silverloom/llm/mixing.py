@@ -18,6 +18,8 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MOST_EPOCHS = 3
 #: Rows that one range of keys holds on average.
 RANGE_ROWS = 2000
+#: Quantiles of a source's keys, between which its ranges are spread evenly.
+QUANTILES = 64
 
 
 def n_words(text: str = "text") -> Column:
@@ -62,21 +64,39 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     )
 
 
-def mix(rows: DataFrame, size: str = "size", quality: str = "quality", tie: str = "tie") -> DataFrame:
-    """``rows`` has a ``source``, a size, a positive weight, and a 64-bit ``tie`` that
-    tells documents apart. Adds ``source_size``, ``target`` and ``copies``: how often
-    the mix takes the document."""
-    rows = stored(rows, "sizes")  # texts are measured once, not for every total
+def in_ranges(rows: DataFrame, size: str, quality: str, tie: str) -> DataFrame:
+    """``rows`` with their source's size and target, their key, and the range of keys that
+    each falls into; a range holds about RANGE_ROWS rows of one source."""
     drawn = (F.pmod(F.xxhash64(tie, F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = rows.withColumn("__key", -F.log(drawn) / F.col(quality))
-    totals = rows.groupBy("source").agg(F.sum(size).alias("source_size"), F.count(F.lit(1)).alias("__rows"))
+    totals = keyed.groupBy("source").agg(
+        F.sum(size).alias("source_size"),
+        F.count(F.lit(1)).alias("__rows"),
+        F.percentile_approx("__key", [k / QUANTILES for k in range(QUANTILES)], 100 * QUANTILES).alias("__cuts"),
+    )
     targets = source_targets(totals.select("source", "source_size"))
     sources = targets.alias("t").join(totals.alias("n"), F.expr("t.source <=> n.source")).select(
-        F.col("t.source").alias("__source"), "t.source_size", "t.target", F.ceil(F.col("n.__rows") / RANGE_ROWS).alias("__ranges")
+        F.col("t.source").alias("__source"), "t.source_size", "t.target", "__cuts",
+        F.ceil(F.col("n.__rows") / (RANGE_ROWS * QUANTILES)).alias("__ranges"),
     )
-    # exp(-key) falls with the key and lies between 0 and 1, which makes ranges of like size.
-    part = F.floor((1 - F.exp(-F.col("__key"))) * F.col("__ranges")).cast("long")
-    placed = keyed.join(sources, F.expr("source <=> __source")).withColumn("__part", part)
+    # Between two cuts keys are nearly even. Beyond the last one they thin out by half with
+    # every step as long as the one before it, which halved them, too.
+    placed = keyed.join(sources, F.expr("source <=> __source"))
+    placed = placed.withColumn("__cut", F.greatest(F.size(F.filter("__cuts", lambda c: c <= F.col("__key"))), F.lit(1)))
+    low, high = F.get("__cuts", F.col("__cut") - 1), F.get("__cuts", F.col("__cut"))
+    step = F.greatest(low - F.get("__cuts", F.col("__cut") - 2), F.lit(1e-9))
+    thinned = 1 - F.pow(F.lit(0.5), (F.col("__key") - low) / step)
+    within = F.when(high > low, (F.col("__key") - low) / (high - low)).when(high.isNull(), thinned).otherwise(0.0)
+    within = F.least(F.floor(F.greatest(F.coalesce(within, F.lit(0.0)), F.lit(0.0)) * F.col("__ranges")), F.col("__ranges") - 1)
+    return placed.withColumn("__part", F.col("__cut") * F.col("__ranges") + within)
+
+
+def mix(rows: DataFrame, size: str = "size", quality: str = "quality", tie: str = "tie") -> DataFrame:
+    """``rows`` has a ``source``, a size, a positive weight, and a 64-bit ``tie`` that
+    tells documents apart. Adds ``source_size``, ``target`` and ``copies``: how often
+    the mix takes the document."""
+    rows = stored(rows, "sizes")  # texts are measured once, not for every total
+    placed = in_ranges(rows, size, quality, tie)
     of_part = placed.groupBy("__source", "__part").agg(F.sum(size).alias("__sum"))
     earlier = Window.partitionBy("__source").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = of_part.select(
@@ -92,5 +112,5 @@ def mix(rows: DataFrame, size: str = "size", quality: str = "quality", tie: str
         .withColumn("__epochs", epochs)
         .withColumn("copies", F.col("__epochs") + F.when(F.col("__before") + F.col(size) / 2 <= rest, 1).otherwise(0))
         .withColumn("copies", F.least(F.col("copies"), F.lit(MOST_EPOCHS)))
-        .drop("__key", "__source", "__ranges", "__part", "__s", "__p", "__offset", "__before", "__epochs")
+        .drop("__key", "__source", "__ranges", "__cuts", "__cut", "__part", "__s", "__p", "__offset", "__before", "__epochs")
     )

@@ -258,9 +258,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
 
 
 def one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates. A repeated id stays
-    once; rows without an id all stay."""
-    kept = near_duplicates(docs, size, threshold).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    rows = docs.where("doc_id IS NOT NULL").join(kept, F.col("doc_id") == F.col("__kept")).drop("__kept")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return rows.withColumn("__first", first).where("__first = 1").drop("__first").unionByName(docs.where("doc_id IS NULL"))
+    """``docs`` with one row of each group of near duplicates: the smallest id, or the
+    first row where ids are missing or repeated."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.countDistinct("doc_id")).first()
+    if rows == ids:
+        kept = near_duplicates(docs, size, threshold).where("kept").select(F.col("doc_id").alias("__kept"))
+        return docs.join(kept, F.col("doc_id") == F.col("__kept")).drop("__kept")
+    numbered = stored(docs.select(F.struct("*").alias("row"), "text").withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+    return one_of_each(numbered, size, threshold).select("row.*")

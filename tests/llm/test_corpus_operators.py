@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from silverloom.llm import decontaminate, language_model, licenses, mixing, neardup, samples, sharding, token_files, toxicity, urls
 from silverloom.llm.words import SPACED, find_words, text_slices
@@ -69,7 +70,7 @@ def test_duplicate_groups_match_all_pairs(spark, size, threshold):
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "x"), (None, "x"), (3, None)]
     kept = neardup.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "x"), (0, "x"), (1, "a b c d e f"), (3, "")]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "x"), (1, "a b c d e f"), (3, "")]
 
 
 def test_benchmark_passages(spark, monkeypatch):
@@ -152,6 +153,18 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(empty).count() == 0
 
 
+def test_low_quality_draws_fill_no_range(spark, monkeypatch):
+    """Ranges of keys stay even for any weight, and a hot source is split like others."""
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 10)
+    rows = spark.range(20_000).selectExpr("id AS tie", "'a' AS source", "1L AS size", "IF(id % 3 = 0, 1.0, 0.25) AS quality")
+    parts = [r["count"] for r in mixing.in_ranges(rows, "size", "quality", "tie").groupBy("__part").count().collect()]
+    assert sum(parts) == 20_000 and len(parts) > 1500 and max(parts) < 60
+    assert mixing.mix(rows).agg({"copies": "sum"}).first()[0] == 20_000
+    half = rows.unionByName(rows.selectExpr("tie + 20000 AS tie", "'b' AS source", "size", "quality"))
+    taken = {r.source: (r.copies, r.target) for r in mixing.mix(half).groupBy("source").agg(F.sum("copies").alias("copies"), F.max("target").alias("target")).collect()}
+    assert all(abs(copies - target) <= 1 for copies, target in taken.values())
+
+
 @pytest.mark.parametrize("rows", [1, 2, 7, 1000, 4097])
 def test_permutation_is_one(rows):
     assert sorted(sharding.permute(np.arange(rows), rows, 3)) == list(range(rows))
@@ -194,6 +207,14 @@ def test_model_probabilities_sum_to_one():
     assert np.allclose(together, np.concatenate(alone), atol=1e-4)
 
 
+@pytest.mark.parametrize("held", [1, 50, 700, 5000])
+def test_most_frequent_words(spark, held):
+    draw = random.Random(held)
+    rows = [(draw.getrandbits(64) - (1 << 63), int(draw.paretovariate(0.7))) for _ in range(4000)]
+    found = language_model.most_frequent(spark.createDataFrame(rows, "word long, n long"), held)
+    assert found[["word", "n"]].values.tolist() == [list(r) for r in sorted(rows, key=lambda r: (-r[1], r[0]))[:held]]
+
+
 def test_base_scores_follow_the_counts(spark):
     docs = documents(spark, ["a b a", "b c", None, "a zz"])
     rows = {r.doc_id: r for r in language_model.score(docs, docs.doc_id < 3, ["doc_id"]).collect()}
