@@ -45,7 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in shuffled shards, with their shard and slot."""
+    """The documents in shuffled shards, with their ``shard`` and ``slot``; columns of
+    these names that they had before give way."""
+    docs = docs.drop("shard", "slot")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("tie"))
     return sharding.assign_shards(rows, SHARDS, [F.col("doc_id"), F.col("tie")]).select("row.*", "shard", "slot")
 
