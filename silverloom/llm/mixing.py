@@ -18,6 +18,9 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MOST_EPOCHS = 3
 #: Rows that one range of keys holds on average.
 RANGE_ROWS = 2000
+#: Sources whose figures, about a kilobyte each, are sent to every task. More sources than
+#: these are joined by a shuffle.
+SENT_SOURCES = 50_000
 #: Quantiles of a source's keys, between which its ranges are spread evenly.
 QUANTILES = 64
 
@@ -74,6 +77,7 @@ def in_ranges(rows: DataFrame, size: str, quality: str, tie: str) -> DataFrame:
         F.count(F.lit(1)).alias("__rows"),
         F.percentile_approx("__key", [k / QUANTILES for k in range(QUANTILES)], 100 * QUANTILES).alias("__cuts"),
     )
+    totals = stored(totals, "sources")
     targets = source_targets(totals.select("source", "source_size"))
     sources = targets.alias("t").join(totals.alias("n"), F.expr("t.source <=> n.source")).select(
         F.col("t.source").alias("__source"), "t.source_size", "t.target", "__cuts",
@@ -81,6 +85,7 @@ def in_ranges(rows: DataFrame, size: str, quality: str, tie: str) -> DataFrame:
     )
     # Between two cuts keys are nearly even. Beyond the last one they thin out by half with
     # every step as long as the one before it, which halved them, too.
+    sources = F.broadcast(sources) if totals.count() <= SENT_SOURCES else sources
     placed = keyed.join(sources, F.expr("source <=> __source"))
     placed = placed.withColumn("__cut", F.greatest(F.size(F.filter("__cuts", lambda c: c <= F.col("__key"))), F.lit(1)))
     low, high = F.get("__cuts", F.col("__cut") - 1), F.get("__cuts", F.col("__cut"))
