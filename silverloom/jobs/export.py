@@ -28,6 +28,7 @@ from silverloom.operators.profile import approx_members, repeated_keys
 from silverloom.operators.tables import build_games as build_games_op
 from silverloom.operators.tables import build_media, build_metrics as build_metrics_op, rank_value
 from silverloom.operators.tokens import list_names, list_pieces, stacked_names
+from silverloom.operators.variants import name_variants
 from silverloom.plans import changes, faults
 from silverloom.plans.silver import TOKENS_SCHEMA, write_tokens
 from silverloom.schema import (
@@ -460,6 +461,11 @@ def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_members(_export(spark, data_dir), [c.source for c in LIST_COLUMNS])
 
 
+def company_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Developer names that probably mean the same company."""
+    return name_variants(stacked_names(_export(spark, data_dir), ["developers"]).select("name").distinct())
+
+
 # --- what a load would change ----------------------------------------------------------
 
 
