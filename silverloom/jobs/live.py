@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from silverloom.plans import changes, gold, reports
+from silverloom.plans.search import build_index, search
 from silverloom.sources.catalog import read_live_layer
-from silverloom.sources.storage import scratch_dir
+from silverloom.sources.storage import read_table, scratch_dir
 
 RECENT = "CAST(current_date - INTERVAL {months} MONTH AS DATE)"
 
@@ -349,3 +350,39 @@ SELECT p.owners_low, p.owners_high, COUNT(*) AS games, AVG(p.peak_ccu)::DOUBLE A
 FROM parsed p JOIN live_metrics m ON p.game_id = m.game_id
 GROUP BY p.owners_low, p.owners_high
 """
+
+
+# --- search ------------------------------------------------------------------------------
+
+SEARCHES = ("cozy farm", "pixel dungeon escape", "story rich space colony")
+
+
+def catalogue_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten games whose descriptions fit each of SEARCHES best."""
+    path = scratch_dir(spark, "catalogue_search")
+    build_index(read_table(spark, data_dir, "live_games"), path)
+    return search(spark, path, SEARCHES)
+
+
+CATALOGUE_SEARCH_SQL = f"""
+WITH texts AS (
+    SELECT game_id, list_transform(regexp_extract_all(regexp_replace(about_the_game, '<[^>]*>', ' ', 'g'), '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w)) AS words
+    FROM live_games
+),
+documents AS (SELECT game_id, words, len(words) AS length FROM texts WHERE len(words) > 0),
+totals AS (SELECT count(*) AS n, avg(length) AS mean FROM documents),
+terms AS (SELECT query, unnest(string_split(query, ' ')) AS word FROM (SELECT unnest({list(SEARCHES)}) AS query)),
+found AS (
+    SELECT t.query, t.word, d.game_id, d.length, len(list_filter(d.words, lambda w: w = t.word)) AS times
+    FROM terms t JOIN documents d ON list_contains(d.words, t.word)
+),
+rare AS (SELECT query, word, count(*) AS n FROM found GROUP BY query, word),
+scored AS (
+    SELECT f.query, f.game_id,
+           sum(ln(1 + (t.n - r.n + 0.5) / (r.n + 0.5)) * 2.2 * f.times / (f.times + 1.2 * (0.25 + 0.75 * f.length / t.mean))) AS score
+    FROM found f JOIN rare r ON f.query = r.query AND f.word = r.word CROSS JOIN totals t
+    GROUP BY f.query, f.game_id
+)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, game_id) AS INTEGER) AS position, game_id, score
+FROM scored QUALIFY position <= 10
+"""
