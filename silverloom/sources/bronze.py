@@ -34,6 +34,12 @@ CSV_READ_OPTIONS = {
 SOURCE_ORDER = ("source_file", "source_block", "source_row")
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file at ``path`` is larger than what one task reads of a table."""
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    return (largest or 0) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def read_export_csv(
     spark: SparkSession,
     path: str,
@@ -50,13 +56,13 @@ def read_export_csv(
     load writes all 40 first. Pass ``line_separator="\\r\\n"`` for Windows files.
 
     Spark reads a multi-line CSV file in one task. For large files name a new folder in
-    ``work_dir``: many tasks then read one file, and its records are written there once
-    and parsed from there. Or pass ``multiline=False`` when no field holds a line break.
+    ``work_dir``: if a file is larger than Spark's partitions, many tasks then read it, and
+    all records are written there once and parsed from there. Or pass ``multiline=False`` when no field holds a line break.
     With ``with_source_order`` the frame also carries ``source_file, source_block,
     source_row``, which order records as in the files.
     """
     options = dict(CSV_READ_OPTIONS, multiLine=str(multiline).lower(), lineSep=line_separator)
-    if work_dir is not None:
+    if work_dir is not None and _has_large_file(spark, path):
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXPORT_SCHEMA.fields)
         parsed = F.from_csv("record", fields, dict(options, mode="FAILFAST")).alias("fields")
         records = split_records(spark, path, work_dir, line_separator).select(parsed, *SOURCE_ORDER)

@@ -56,15 +56,15 @@ def test_records_with_line_breaks_at_the_cuts(spark, scratch, small_blocks):
 
 
 @pytest.mark.parametrize("fields", [["7", "short record"], ["not a number", *[""] * 39], ["7", *[""] * 40]])
-def test_malformed_records_stop_the_job(spark, scratch, fields):
-    write_file(f"{scratch}/in.csv", [["1", *[""] * 39], fields])
+def test_malformed_records_stop_the_job(spark, scratch, small_blocks, fields):
+    write_file(f"{scratch}/in.csv", [["1", "long" * 100, *[""] * 38], fields])
     with pytest.raises(Exception, match="(?i)malformed"):
         read_export_csv(spark, f"{scratch}/in.csv", work_dir=f"{scratch}/work").collect()
 
 
-def test_windows_line_ends_blank_lines_and_headers_alone(spark, scratch):
-    write_file(f"{scratch}/in.csv", [["1", "a\r\nb", *[""] * 38], [], ["2", *[""] * 39]], "\r\n")
+def test_windows_line_ends_blank_lines_and_headers_alone(spark, scratch, small_blocks):
+    write_file(f"{scratch}/in.csv", [["1", "a\r\nb", *[""] * 38], [], ["2", "c" * 300, *[""] * 38]], "\r\n")
     rows = read_export_csv(spark, f"{scratch}/in.csv", line_separator="\r\n", work_dir=f"{scratch}/work").collect()
-    assert [(r.game_id, r["name"]) for r in rows] == [(1, "a\r\nb"), (2, None)]
+    assert [(r.game_id, r["name"]) for r in rows] == [(1, "a\r\nb"), (2, "c" * 300)]
     write_file(f"{scratch}/none.csv", [])
     assert split_records(spark, f"{scratch}/none.csv", f"{scratch}/again").agg(F.count("record")).first()[0] == 0
