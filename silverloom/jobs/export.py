@@ -29,7 +29,7 @@ from silverloom.operators.tables import build_games as build_games_op
 from silverloom.operators.tables import build_media, build_metrics as build_metrics_op, rank_value
 from silverloom.operators.tokens import list_names, list_pieces, stacked_names
 from silverloom.operators.variants import name_variants
-from silverloom.plans import changes, faults
+from silverloom.plans import changes, faults, history
 from silverloom.plans.silver import TOKENS_SCHEMA, write_tokens
 from silverloom.schema import (
     BRIDGES,
@@ -494,6 +494,43 @@ FROM built b FULL OUTER JOIN live_games l ON b.game_id = l.game_id
 """
 
 
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every game's record through three states of the catalogue: the
+    published games, the next export and the full export."""
+    root = scratch_dir(spark, "catalogue_history")
+    exports = [history.latest_games(read_table(spark, data_dir, name)) for name in ("next_export", "game_export")]
+    types = exports[0].schema
+    published = read_table(spark, data_dir, "live_games").select(*GAMES_BUILD_COLUMNS).to(types)
+    for state, games in enumerate([published, *exports], start=1):
+        history.add_state(spark, root, games, state)
+    return history.read_history(spark, root)
+
+
+def _latest_sql(table: str, state: int) -> str:
+    return f"""
+    SELECT {state} AS state, {', '.join(GAMES_BUILD_COLUMNS).replace('release_date', release_date_sql('release_date') + ' AS release_date')}
+    FROM (SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY export_line DESC) = 1)"""
+
+
+CATALOGUE_HISTORY_SQL = f"""
+WITH states AS (
+    SELECT 1 AS state, {', '.join(GAMES_BUILD_COLUMNS)} FROM live_games
+    UNION ALL {_latest_sql('next_export', 2)}
+    UNION ALL {_latest_sql('game_export', 3)}
+),
+flagged AS (
+    SELECT *, CASE WHEN lag(state) OVER by_game = state - 1
+                    AND {' AND '.join(f'{c} IS NOT DISTINCT FROM lag({c}) OVER by_game' for c in _GAME_COMPARED)}
+                   THEN 0 ELSE 1 END AS begins
+    FROM states WINDOW by_game AS (PARTITION BY game_id ORDER BY state)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY game_id ORDER BY state) AS version FROM flagged)
+SELECT game_id, {', '.join(f'any_value({c}) AS {c}' for c in _GAME_COMPARED)},
+       CAST(min(state) AS INTEGER) AS first_state, CAST(max(state) AS INTEGER) AS last_state
+FROM numbered GROUP BY game_id, version
+"""
+
+
 def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supported language: the games that offer it and the share of them with full
     audio. A game counts once, and audio only for languages it also supports."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from silverloom.plans import changes, gold, reports
+from silverloom.plans import bundles, changes, gold, playtime, reports
 from silverloom.plans.search import build_index, search
 from silverloom.sources.catalog import read_live_layer
 from silverloom.sources.storage import read_table, scratch_dir
@@ -38,6 +38,19 @@ def gold_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.publish_gold(spark, _layer(spark, data_dir), scratch_dir(spark, "gold_games"))
 
 
+def playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of playtime by genre, release quarter and platform with
+    all subtotals, from summaries that later games can be added to."""
+    path = scratch_dir(spark, "playtime_quantiles")
+    playtime.add_games(gold.gold_games(_layer(spark, data_dir), ["genres"]), path, "published")
+    return playtime.playtime_quantiles(spark, path)
+
+
+def tag_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of tags that at least one published game in 50 has together."""
+    return bundles.tag_bundles(_layer(spark, data_dir))
+
+
 def acclaimed_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.acclaimed_in_genre(_layer(spark, data_dir))
 

@@ -15,7 +15,7 @@ from silverloom.jobs import export as export_jobs
 from silverloom.jobs.export import bridge_sql, dimension_sql, names_sql, release_date_sql
 from silverloom.operators import quality
 from silverloom.operators.tables import build_games
-from silverloom.plans import merge, quarantine, reports
+from silverloom.plans import merge, quarantine, report_refresh as refresh, reports
 from silverloom.plans.silver import build_normalized, build_silver
 from silverloom.schema import GAMES, INT16, INT32, LIST_COLUMNS, LIVE_TABLES, SILVER
 from silverloom.sources.bronze import read_export_table
@@ -73,6 +73,19 @@ def merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.member_counts(read_layer(spark, f"{root}/layer", specs={}, run_id=run_id))
 
 
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export into the live layer, and bring the stored report on genres,
+    developers and tags up to date from the games that this changed."""
+    root = scratch_dir(spark, "report_refresh")
+    live = read_live_layer(spark, data_dir)
+    refresh.store_report(live, f"{root}/report-live")
+    records, _ = quarantine.split_export(spark, read_export_table(spark, data_dir), f"{root}/work")
+    run_id = merge.publish_merge(spark, records, f"{root}/layer", first=live)
+    merged = read_layer(spark, f"{root}/layer", specs={}, run_id=run_id)
+    refresh.refresh_report(spark, f"{root}/report-live", records, live, merged, f"{root}/report-{run_id}")
+    return refresh.read_report(spark, f"{root}/report-{run_id}")
+
+
 def normalize_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six dimensions and six bridges, and list every member with the
     number of distinct games linked to it (its bridge's row count, known from

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +27,18 @@ def member_names(layer: Mapping[str, DataFrame], column: str) -> DataFrame:
     return named.groupBy("game_id").agg(F.sort_array(F.collect_list("name")).alias(column))
 
 
-def gold_games(layer: Mapping[str, DataFrame]) -> DataFrame:
+def gold_games(layer: Mapping[str, DataFrame], lists: Sequence[str] = MEMBER_LISTS) -> DataFrame:
     """Each published game with its metrics (of the smallest metric id, where several
     rows hold the game) and the names of its genres, developers and tags. Games without
-    metrics have NULLs there; games without links have empty lists."""
+    metrics have NULLs there; games without links have empty lists. ``lists`` names the
+    lists to look up."""
     first = F.min_by(F.struct(*METRIC_COLUMNS), "metric_id").alias("first")
     metrics = layer["metrics"].groupBy("game_id").agg(first).select("game_id", "first.*")
     wide = layer["games"].select(*GAME_COLUMNS).join(metrics, "game_id", "left")
-    for column in MEMBER_LISTS:
+    for column in lists:
         wide = wide.join(member_names(layer, column), "game_id", "left")
-    lists = [F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in MEMBER_LISTS]
-    return wide.select(*GAME_COLUMNS, *METRIC_COLUMNS, *lists)
+    members = [F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in lists]
+    return wide.select(*GAME_COLUMNS, *METRIC_COLUMNS, *members)
 
 
 def publish_gold(spark: SparkSession, layer: Mapping[str, DataFrame], target: str) -> DataFrame:

@@ -134,6 +134,12 @@ def current_run_id(spark: SparkSession, root: str) -> str | None:
     return current_version(spark, root)[1]
 
 
+def all_runs(spark: SparkSession, root: str) -> list[str]:
+    """The committed runs, oldest version first."""
+    commits = _commits(spark, root)
+    return [] if commits is None else [r["run_id"] for r in commits.select("version", "run_id").orderBy("version").collect()]
+
+
 def read_run(spark: SparkSession, root: str, run_id: str, names, schemas: Mapping | None = None) -> dict[str, DataFrame]:
     """The tables of a run; with known ``schemas`` no file footer is read to plan them."""
     base = run_dir(root, run_id)
