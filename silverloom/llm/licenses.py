@@ -2,9 +2,9 @@
 
 Blocks of text around words that licenses use are compared with templates: short notices,
 the usual file headers and whole license texts. A block is compressed alone and with each
-template as a raw zstandard dictionary; templates that make it smaller are confirmed by
-their exact wording, whatever the line breaks. The best one is taken out of the block and
-what is left is searched again, so a block can name several licenses. SPDX tags are read
+template as a raw zstandard dictionary. Templates are ranked by how much smaller they make it, and
+the leading ones are confirmed by their exact wording, whatever the line breaks. The
+winner is taken out of the block and what is left is searched again, so a block can name several licenses. SPDX tags are read
 as they stand. Null and empty texts hold no notice.
 """
 
@@ -63,6 +63,9 @@ for _license, _name, _version in (
     HEADERS[_license] = _GNU_HEADER.format(_name, _version, _name)
 #: Share of a template's words that a notice may lack. Names and versions must all be there.
 MOST_MISSING = 0.3
+#: Templates that save at least this share of what the leading one saves compete with it
+#: by wording: texts that differ in one clause save nearly the same.
+CLOSE = 0.9
 #: Characters on both sides of a cue that belong to its block.
 REACH = 800
 #: Characters between two cues up to which they share a block; whole texts have long gaps.
@@ -146,15 +149,20 @@ class Matcher:
 
     def _best(self, words: np.ndarray, data: bytes) -> tuple[str, int, int, int] | None:
         held = Counter(words.tolist())
-        alone, best, chosen = None, (0, 0), None
-        for name, template, counts, names, compressor in self.given:
+        alone, ranked = None, []
+        for k, (_, template, counts, names, compressor) in enumerate(self.given):
             # Cheap bounds first: no alignment has more words in common than these.
             if not names <= held.keys() or sum(min(n, held[w]) for w, n in counts.items()) < (1 - MOST_MISSING) * len(template):
                 continue
             alone = alone or len(self.plain.compress(data))
             saved = alone - len(compressor.compress(data))
-            if saved <= 0:
-                continue
+            if saved > 0:
+                ranked.append((-saved, k))
+        leading, best, chosen = 0, (0, 0), None
+        for loss, k in sorted(ranked):
+            if -loss < CLOSE * leading:
+                break
+            name, template, _, names, _ = self.given[k]
             top = _ends(template, words)
             ends = np.flatnonzero(np.diff(top, prepend=0) > 0)
             ends = ends[top[ends] == top.max()]
@@ -166,8 +174,9 @@ class Matcher:
             own = words[start:end].tolist()
             equal = _common(template, own)
             differences = len(template) + len(own) - 2 * equal
-            if names <= {*own} and len(template) - equal <= MOST_MISSING * len(template) and (equal - differences, saved) > best:
-                best, chosen = (equal - differences, saved), (name, start, end, differences)
+            if names <= {*own} and len(template) - equal <= MOST_MISSING * len(template) and (equal - differences, -loss) > best:
+                leading = leading or -loss
+                best, chosen = (equal - differences, -loss), (name, start, end, differences)
         return chosen
 
 

@@ -298,3 +298,13 @@ def test_url_templates_reject_pages_without_a_rule(spark):
     assert len(rows) == len(given + deep)
     assert {(r.host, r.verdict) for r in rows if r.path.startswith("/en/")} == {("bad.example", "block"), ("good.example", "allow"), ("new.example", "allow")}
     assert {"/".join(r.template) for r in rows if r.host == "deep.example"} == {"a/b/c/d/e/*/x", "a/b/c/d/e/*/y"}
+
+
+def test_size_reduction_ranks_license_templates():
+    """Both notices, made up here, claim the word "agreement". The first saves more bytes,
+    although the second has more words."""
+    long_words = licenses.Template("Long", "incontrovertibly jurisdictional agreement", False)
+    short_words = licenses.Template("Short", "agreement of the as is on it by to", False)
+    matcher = licenses.Matcher([short_words, long_words])
+    found = sorted(matcher.search("incontrovertibly jurisdictional agreement of the as is on it by to"))
+    assert [(name, differences) for name, _, differences in found] == [("Long", 0), ("Short", 1)]
