@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from silverloom.operators.profile import record_fingerprint
 from silverloom.operators.tables import build_games
 from silverloom.schema import EXPORT_LINE, GAMES_BUILD_COLUMNS
-from silverloom.sources.layers import all_runs, current_version, read_run, refresh_layer, run_dir
+from silverloom.sources.layers import all_runs, commit_run, current_version, read_run, run_dir, write_run
+from silverloom.sources.storage import new_run_id
 
 _PRINT = "__fingerprint"
 
@@ -26,8 +27,22 @@ _PRINT = "__fingerprint"
 def latest_games(export: DataFrame) -> DataFrame:
     """The games row of each game's last record in file order. Whole records are only
     compared by their line before one of them is kept."""
-    lines = export.where("game_id IS NOT NULL").groupBy("game_id").agg(F.max(EXPORT_LINE).alias(EXPORT_LINE))
-    return build_games(export.join(lines, ["game_id", EXPORT_LINE], "left_semi"))
+    lines = export.where("game_id IS NOT NULL").groupBy(F.col("game_id").alias("__game")).agg(F.max(EXPORT_LINE).alias("__last"))
+    # No line is above the last, so this keeps the last alone. The game is the only key of
+    # the join, and joins on it that follow find the records where they need them.
+    is_last = (F.col("game_id") == F.col("__game")) & (F.col(EXPORT_LINE) >= F.col("__last"))
+    return build_games(export.join(lines, is_last, "left_semi"))
+
+
+def with_first_state(rows: DataFrame, before: DataFrame, state: int) -> DataFrame:
+    """Fingerprinted games with the state since which each is unchanged, given the open
+    versions of the state ``before``."""
+    known = before.select(F.col("game_id").alias("__game"), F.col(_PRINT).alias("__known"), "first_state")
+    # Equal fingerprints, written as a range so that the game is the only key here too:
+    # the records of ``latest_games`` are then not shuffled again.
+    unchanged = (F.col("game_id") == F.col("__game")) & F.col(_PRINT).between(F.col("__known"), F.col("__known"))
+    since = rows.join(known, unchanged, "left").drop("__game", "__known")
+    return since.withColumn("first_state", F.coalesce("first_state", F.lit(state)))
 
 
 def add_state(spark: SparkSession, root: str, games: DataFrame, state: int) -> None:
@@ -41,16 +56,19 @@ def add_state(spark: SparkSession, root: str, games: DataFrame, state: int) -> N
         raise ValueError(f"state {state} can't follow state {version}")
     rows = games.select(*GAMES_BUILD_COLUMNS)
     rows = rows.withColumn(_PRINT, record_fingerprint(GAMES_BUILD_COLUMNS, dict(rows.dtypes)))
+    new_id = new_run_id()
     if run_id is None:
         opened = rows.withColumn("first_state", F.lit(state))
         ended = opened.withColumn("last_state", F.lit(state)).limit(0)
+        write_run({"open": opened, "ended": ended}, root, new_id)
     else:
         before = read_run(spark, root, run_id, ["open"])["open"]
+        write_run({"open": with_first_state(rows, before, state)}, root, new_id)
+        # What ended is found from the written fingerprints; the games aren't built again.
         same = ["game_id", _PRINT]
-        since = rows.join(before.select(*same, "first_state"), same, "left")
-        opened = since.withColumn("first_state", F.coalesce("first_state", F.lit(state)))
-        ended = before.join(rows.select(*same), same, "left_anti").withColumn("last_state", F.lit(state - 1))
-    refresh_layer(spark, {"open": opened, "ended": ended}, root, specs={}, base=version)
+        now = read_run(spark, root, new_id, ["open"])["open"].select(*same)
+        write_run({"ended": before.join(now, same, "left_anti").withColumn("last_state", F.lit(state - 1))}, root, new_id)
+    commit_run(spark, root, new_id, ["open", "ended"], version)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
