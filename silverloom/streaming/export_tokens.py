@@ -9,6 +9,8 @@ but its checkpoint of the files it has read, so it can run for ever.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +18,7 @@ from silverloom.operators.tokens import stacked_names
 from silverloom.schema import EXPORT_TABLE_SCHEMA, LIST_COLUMNS
 
 TRIPLE = ["game_id", "list_column", "name"]
+ROWS_PER_TASK = 1_000_000  # stored triples that one task compares when they are read
 
 
 def export_token_stream(spark: SparkSession, source_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,6 +43,7 @@ def start_export_tokens(
 
     With ``available_now`` the query processes what has landed (in batches of
     ``max_files_per_trigger`` files) and stops; otherwise it keeps running.
+    A batch is shuffled as a whole, so set this limit where many files may be waiting.
     Restarting with the same ``checkpoint_dir`` resumes where it stopped.
     """
     stream = export_token_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
@@ -62,5 +66,13 @@ def run_export_tokens(spark: SparkSession, source_dir: str, output_dir: str, che
 
 
 def read_export_tokens(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The distinct triples that the stream has written."""
-    return spark.read.parquet(output_dir).select(*TRIPLE).distinct()
+    """The distinct triples that the stream has written.
+
+    The more are stored, the more tasks compare them. No triple is frequent enough to
+    burden one task, since each batch has written it once.
+    """
+    stored = spark.read.parquet(output_dir).select(*TRIPLE)
+    tasks = math.ceil(stored.count() / ROWS_PER_TASK)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        stored = stored.repartition(tasks, *TRIPLE)
+    return stored.distinct()

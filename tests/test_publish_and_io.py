@@ -146,6 +146,23 @@ def test_stream_restart_loses_and_doubles_nothing(spark, data_root, scratch):
     assert result.exceptAll(expected).count() == 0
 
 
+def test_more_stored_triples_are_compared_by_more_tasks(spark, scratch):
+    made_up = spark.range(4_000_000).select(
+        F.col("id").alias("game_id"), F.lit("genres").alias("list_column"), F.lit("Indie").alias("name")
+    )
+    for batch in (made_up, made_up.where("game_id < 1000")):
+        batch.write.mode("append").parquet(os.path.join(scratch, "out"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        triples = read_export_tokens(spark, os.path.join(scratch, "out"))
+        per_task = [r["count"] for r in triples.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sum(per_task) == 4_000_000
+    assert max(per_task) < 1_100_000
+
+
 def test_checks_on_empty_tables_report_every_rule_as_zero(spark):
     tables = _tables(spark, [], tags=[], developers=[], links=[], shots=[])
     report = quality.quality_report(tables).collect()
