tag_bundles: count sets of tags directly instead of building pattern trees

Symptom: tag_bundles spent nearly all its CPU time in FP-growth, which built and shuffled trees of tags and then read them twice, once for the sets and once for the shares of single tags.
Evidence: The three tree stages took 162 of 169 CPU seconds for 68,000 games with 625,000 tag links (local session, 12 shuffle partitions).
Fix: Sets now grow by one tag at a time with plain grouped counts. Only frequent sets grow, towards more frequent tags, and each size is counted once. Only the counts of sets are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1611 -> 388 s, shuffle 0.60 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 77 -> 67 MB; at 6 GB of input CPU 9748 -> 895 s, shuffle 2.87 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 206 -> 69 MB; with hot keys, at 1 GB of input CPU 1272 -> 447 s, shuffle 0.50 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.76 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 101 MB.

@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverloom.plans.gold import member_names
 
-_BUNDLES = "tags array<string>, games bigint, lift double"
+
+def _frequent(sets: DataFrame, least: int) -> DataFrame:
+    """``tags, games`` of the sets that at least ``least`` games have, counted now and kept."""
+    return sets.groupBy("tags").agg(F.count(F.lit(1)).alias("games")).where(F.col("games") >= least).checkpoint()
+
+
+def _longer(sets: DataFrame) -> DataFrame:
+    """Each game's sets with one more of its tags; ``rest`` has the tags that may follow."""
+    grown = sets.select("tags", "rest", F.posexplode("rest").alias("place", "tag"))
+    return grown.select(
+        F.concat("tags", F.array("tag")).alias("tags"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+    )
 
 
 def tag_bundles(layer: Mapping[str, DataFrame], one_in: int = 50) -> DataFrame:
@@ -18,26 +30,33 @@ def tag_bundles(layer: Mapping[str, DataFrame], one_in: int = 50) -> DataFrame:
     least one game in ``one_in``, have together. ``lift`` compares its share of all games
     with what the single tags' shares would give by chance.
 
-    Sets grow from frequent ones only. Each tag is worked on with the more frequent tags
-    of its games, so the tag that most games have brings no rows of its own.
+    Sets grow by one tag at a time, from frequent ones only and towards more frequent tags,
+    so the tag that most games have starts no set. Games are expanded where they are read;
+    only the counts of sets are shuffled. The frequent sets are sent to every task: how many
+    there are depends on the number of tags of a game, not on the number of games.
     """
     games = layer["games"].select("game_id")
     total = games.count()
     least = max(2, -(-total // one_in))
     tagged = games.join(member_names(layer, "tags"), "game_id").select(F.array_distinct("tags").alias("items")).cache()
     try:
-        with_tags = tagged.count()
-        if with_tags < least:
-            return games.sparkSession.createDataFrame([], _BUNDLES)
-        partitions = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Half a game less, so that rounding can't move the limit.
-        growth = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / with_tags, numPartitions=partitions)
-        found = growth.fit(tagged).freqItemsets
+        levels = [_frequent(tagged.select(F.explode("items").alias("tag")).select(F.array("tag").alias("tags")), least)]
+        rarest_first = F.transform(F.array_sort(F.collect_list(F.struct("games", "tags"))), lambda s: s["tags"][0])
+        known = levels[0].agg(rarest_first.alias("known"))
+        # The intersection has the order of its first array, which is the same for all games.
+        rest = F.array_intersect("known", "items").alias("rest")
+        sets = _longer(tagged.crossJoin(F.broadcast(known)).select(F.array().cast("array<string>").alias("tags"), rest))
+        # A frequent set of n + 1 tags has n + 1 frequent subsets of n tags.
+        while levels[-1].count() > len(levels):
+            sets = _longer(sets)
+            levels.append(_frequent(sets, least))
+            sets = sets.join(F.broadcast(levels[-1].select("tags")), "tags", "left_semi")
     finally:
         tagged.unpersist()
+    found = reduce(DataFrame.unionByName, levels)
     # At most one_in times the mean number of tags of a game.
-    single = F.map_from_entries(F.collect_list(F.struct(F.col("items")[0], F.col("freq") / total)))
-    shares = found.where(F.size("items") == 1).agg(single.alias("shares"))
-    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("tags"), F.col("freq").alias("games"))
+    single = F.map_from_entries(F.collect_list(F.struct(F.col("tags")[0], F.col("games") / total)))
+    shares = found.where(F.size("tags") == 1).agg(single.alias("shares"))
+    bundles = found.where(F.size("tags") > 1).select(F.array_sort("tags").alias("tags"), "games")
     chance = F.aggregate("tags", F.lit(1.0), lambda product, tag: product * F.col("shares")[tag])
-    return sets.crossJoin(F.broadcast(shares)).select("tags", "games", (F.col("games") / total / chance).alias("lift"))
+    return bundles.crossJoin(F.broadcast(shares)).select("tags", "games", (F.col("games") / total / chance).alias("lift"))

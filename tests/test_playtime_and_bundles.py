@@ -112,3 +112,25 @@ def test_limits_of_bundles(spark):
     assert found(350, seven) == dict.fromkeys([("Indie", "a"), ("Indie", "Z"), ("Z", "a"), ("Indie", "Z", "a")], 7)
     assert found(351, seven) == {}
     assert found(10, {1: ["a", "Z"]}) == {} and found(0, {}) == {}
+
+
+def test_large_bundles_of_repeated_and_odd_rows(spark):
+    """Bundles of many tags, with games and links that come twice, nameless and blank tags,
+    and links to nothing."""
+    dice = random.Random(3)
+    names = [None, "", "Ä", "a", "A", "a", *"BCDEFGH"]
+    links = [(game, tag) for game in range(60) for tag in range(len(names)) if dice.random() < 0.6]
+    games = [*range(50), 7, 7, None]
+    layer = {
+        "games": spark.createDataFrame([(g,) for g in games], "game_id int"),
+        "tags": spark.createDataFrame(list(enumerate(names)), "tag_id int, name string"),
+        "tags_games": spark.createDataFrame([*links, *links[:40], (3, 99), (None, 3), (4, None)], "game_id int, tag_id int"),
+    }
+    held = [{names[t] for game, t in links if game == g} - {None} for g in games]
+    expected = bundles_of(held, 5)
+    result = tag_bundles(layer, one_in=5)
+    rows = result.collect()
+    assert {tuple(r.tags): (r.games, r.lift) for r in rows} == expected and len(rows) == len(expected)
+    assert max(map(len, expected)) > 3
+    # Sets are counted once: reading the result groups no games again.
+    assert "ShuffledRDD" not in result.rdd._jrdd.rdd().toDebugString()
