@@ -37,7 +37,12 @@ def split_export(spark: SparkSession, export: DataFrame, work_dir: str) -> tuple
     """The records to load, one per game, and the others with their ``reasons``. Both
     are read from one written copy of the export."""
     path = f"{work_dir}/judged"
-    judged = export.join(rejected_records(export, work_dir), EXPORT_LINE, "left").select(*export.columns, "reasons")
+    rejected = rejected_records(export, work_dir)
+    # Spark knows the size of what is stored, so it broadcasts few rejected records and
+    # doesn't shuffle the export for them.
+    rejected.write.parquet(f"{work_dir}/rejected")
+    rejected = spark.read.schema(rejected.schema).parquet(f"{work_dir}/rejected")
+    judged = export.join(rejected, EXPORT_LINE, "left").select(*export.columns, "reasons")
     judged.write.parquet(path)
     judged = spark.read.schema(judged.schema).parquet(path)
     return judged.where("reasons IS NULL").drop("reasons"), judged.where("reasons IS NOT NULL")

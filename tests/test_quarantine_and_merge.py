@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrameWriter
 
 from silverloom.plans.faults import record_faults
 from silverloom.plans import merge
@@ -51,6 +52,19 @@ def test_latest_sound_record_of_each_game_is_loaded(spark, small_dir, scratch):
     assert layer["quarantine"].columns == [*export.columns, "reasons"]
 
 
+def test_few_rejected_records_are_joined_without_a_shuffle(spark, small_dir, scratch, monkeypatch):
+    plans, plain = {}, DataFrameWriter.parquet
+
+    def write(writer, path, *args, **kwargs):
+        plans[path.rpartition("/")[2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        plain(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    loaded, rejected = split_export(spark, read_export_table(spark, small_dir), scratch)
+    assert not rejected.isEmpty() and not loaded.isEmpty()
+    assert "hashpartitioning" not in plans["judged"]
+
+
 def test_export_without_a_sound_record(spark, small_dir, scratch):
     export = records(spark, small_dir, [{"export_line": 1, "game_id": 1, "release_date": "soon"}])
     counts = {r.table_name: r.row_count for r in load_sound_records(spark, export, f"{scratch}/work", f"{scratch}/layer").collect()}
