@@ -19,13 +19,17 @@ def _rule(table: str, rule: str, column: str):
 
 
 def long_names() -> list[Column]:
-    """For each list whose dimension limits names: the broken rule if a name is too long."""
+    """For each list whose dimension limits names: the broken rule if a name is too long.
+    Cleaning never adds characters, so only lists with more bytes than that are cleaned."""
     limited = [c.source for c in LIST_COLUMNS if ("name", VARCHAR255) in SILVER[c.dimension].domains]
 
     def too_long(piece):
         return F.char_length(normalize_whitespace(piece)) > MAX_NAME_CHARS
 
-    return [F.when(F.exists(clean_list_column(c), too_long), _rule(c, DOMAIN, "name")) for c in limited]
+    return [
+        F.when((F.octet_length(c) > MAX_NAME_CHARS) & F.exists(clean_list_column(c), too_long), _rule(c, DOMAIN, "name"))
+        for c in limited
+    ]
 
 
 def repeated_games(export: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from silverloom.jobs import export, silver
-from silverloom.plans.faults import record_faults
+from silverloom.plans.faults import long_names, record_faults
 from silverloom.plans.gold import publish_gold
 from silverloom.schema import EXPORT_LINE
 
@@ -44,6 +44,15 @@ def test_each_rule_lists_its_records(spark, small_dir):
     assert len(found) == 7
 
 
+def test_only_lists_that_may_hold_a_long_name_are_cleaned(spark):
+    lists = ["ä" * 255, "ä" * 256, "x" * 256, "b," * 200, " " * 300 + "c", "(" + "d" * 300 + ")", "['" + "e" * 255 + "']", "", None]
+    rows = spark.createDataFrame(list(enumerate(lists)), "line int, tags string")
+    rows = rows.selectExpr("line", *[f"tags AS {c}" if c == "tags" else f"CAST(NULL AS string) AS {c}" for c in ("tags", "genres", "categories", "supported_languages")])
+    found = rows.select("line", F.array_compact(F.array(*long_names())).alias("broken"))
+    assert [r.line for r in found.where("size(broken) > 0").collect()] == [1, 2]
+    assert "octet_length(tags" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_gold_row_of_every_game(spark, scratch):
     def table(rows, schema):
         return spark.createDataFrame(rows, schema)
