@@ -39,10 +39,12 @@ def build_dimensions(tokens: DataFrame, hot_slices: int = HOT_SLICES) -> DataFra
     of distinct games linked to the member; ``hot`` marks members holding at
     least ``1 / hot_slices`` of their column's links (see ``skew_safe_lookup``).
     """
-    names = tokens.groupBy("list_column", "name").agg(F.count(F.lit(1)).alias("games"))
+    names = tokens.where("list_column IS NOT NULL").groupBy("list_column", "name").agg(F.count(F.lit(1)).alias("games"))
     # One row per list column: a broadcast whose size does not grow with the data.
-    totals = names.groupBy("list_column").agg(F.sum("games").alias("__links"))
-    flagged = names.join(F.broadcast(totals), "list_column").select(
+    totals = names.groupBy(F.col("list_column").alias("__column")).agg(F.sum("games").alias("__links"))
+    # With a plain equality Spark would prune the partitions of stored tokens by the totals, and
+    # for that count all names twice.
+    flagged = names.join(F.broadcast(totals), F.col("list_column").eqNullSafe(F.col("__column"))).select(
         "list_column", "name", "games", (F.col("games") * F.lit(hot_slices) >= F.col("__links")).alias("hot")
     )
     numbered = with_dense_id(flagged, ["name"], "member_id", restart_by=["list_column"])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from silverloom.operators import normalize
 from silverloom.operators.keys import with_dense_id
 from silverloom.operators.normalize import (
     build_bridges,
@@ -47,6 +49,26 @@ def test_dimension_ids_follow_byte_order(spark):
     assert sorted((r["name"], r["member_id"], r["games"]) for r in dims.collect()) == [("Z", 1, 1), ("a", 2, 2), ("b", 3, 1)]
 
 
+def test_names_of_stored_tokens_are_counted_once(spark, scratch):
+    rows = [(1, "a", "tags"), (2, "a", "tags"), (2, None, "tags"), (None, "a", "genres"), (3, "x", "movies"), (4, "lost", None)]
+    tokens = spark.createDataFrame(rows, "game_id bigint, name string, list_column string")
+    tokens.write.partitionBy("list_column").parquet(scratch + "/tokens")
+    stored = spark.read.schema(tokens.schema).parquet(scratch + "/tokens")
+    plans = []
+
+    def keep_plan(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return with_dense_id(df, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(normalize, "with_dense_id", keep_plan)
+        results = [build_dimensions(t.where(F.col("list_column").isin("tags", "genres"))).collect() for t in (tokens, stored)]
+    for result in results:
+        assert {tuple(r) for r in result} == {("tags", 1, None, 1, True), ("tags", 2, "a", 2, True), ("genres", 1, "a", 1, True)}
+    # Partitions pruned by the totals would make the two counts of names differ, so that neither is reused.
+    assert plans and "dynamicpruning" not in plans[-1]
+
+
 def test_skew_safe_lookup_equals_plain_join(spark):
     # One hot name on most facts, many cold ones.
     facts = spark.range(0, 20000).select(
