@@ -127,11 +127,13 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the same target twice without validation, then count each table
-    of the current layer: a rerun replaces every table whole."""
+    of the current layer: a rerun replaces every table whole. The rerun takes the
+    built rows from where the first run stored them, so no table is built twice."""
     tables, root = _built(spark, data_dir, "layer_refresh")
     target = f"{root}/layer"
-    refresh_layer(spark, tables, target)
-    refresh_layer(spark, tables, target)
+    run_id = refresh_layer(spark, tables, target)
+    schemas = {name: df.schema for name, df in tables.items()}
+    refresh_layer(spark, read_run(spark, target, run_id, list(tables), schemas), target)
     counts = row_counts(spark, read_layer(spark, target, specs={}))
     return spark.createDataFrame(
         [(name, counts[name]) for name in tables],

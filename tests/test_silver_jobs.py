@@ -36,6 +36,23 @@ def test_load_summary_agrees_with_quality_report(spark, data_root, scale):
     assert refreshed == {n: r["row_count"] for n, r in summary.items()}
 
 
+def test_a_refresh_rerun_copies_the_rows_built_before(spark, small_dir, monkeypatch):
+    plain, runs = silver.refresh_layer, []
+
+    def kept(session, tables, target):
+        runs.append((target, plain(session, tables, target), tables))
+        return runs[-1][1]
+
+    monkeypatch.setattr(silver, "refresh_layer", kept)
+    silver.layer_refresh(spark, small_dir)
+    (target, first, _), (again, second, tables) = runs
+    assert target == again and first != second and list(tables) == list(SILVER_TABLES)
+    for name in SILVER_TABLES:
+        assert all(f"/runs/{first}/{name}/" in file for file in tables[name].inputFiles())
+        was, now = (spark.read.parquet(f"{target}/runs/{run}/{name}") for run in (first, second))
+        assert was.schema == now.schema and was.exceptAll(now).isEmpty() and now.exceptAll(was).isEmpty()
+
+
 def test_validated_publish_of_live_tables(spark, data_root):
     rows = silver.validated_publish(spark, os.path.join(data_root, "sf0.001")).collect()
     assert {r["table_name"] for r in rows} == {
